@@ -41,4 +41,4 @@ def strict_decimal(col: Column | str, precision: int = 12, scale: int = 2) -> Co
 def strict_yyyymmdd(col: Column | str) -> Column:
     """Exactly eight digits forming a real calendar date ``yyyyMMdd``; else NULL."""
     c = _c(col)
-    return F.when(c.rlike(_EIGHT_DIGITS), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(_EIGHT_DIGITS), F.try_to_date(c, "yyyyMMdd"))
