@@ -115,3 +115,30 @@ select a.user_id as user_a, a.friend_id as user_b from e a join e b
 on a.user_id = b.friend_id and a.friend_id = b.user_id where a.user_id < a.friend_id
 """
 
+
+FRIEND_CONNECTED_COMPONENTS_SQL = _EDGES + """,
+nodes as (select user_id as node from e union select friend_id from e),
+und as (select user_id as src, friend_id as dst from e union select friend_id, user_id from e),
+recursive_reach as (
+  with recursive walk(node, label) as (
+    select node, node from nodes
+    union
+    select u.dst, w.label from walk w join und u on w.node = u.src
+  )
+  select node, min(label) as component_id from walk group by node
+)
+select node as user_id, component_id from recursive_reach
+"""
+
+FRIEND_HOPS_FROM_USER_SQL = _EDGES + """,
+n as (select count(*) as cnt from (select user_id from e union select friend_id from e)),
+dist as (
+  with recursive bfs(user_id, hops) as (
+    select 'user1', 0
+    union
+    select e.friend_id, b.hops + 1 from bfs b join e on e.user_id = b.user_id where b.hops < (select cnt from n)
+  )
+  select user_id, min(hops)::int as hops from bfs group by user_id
+)
+select * from dist
+"""

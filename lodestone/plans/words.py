@@ -174,3 +174,7 @@ select count(*)::bigint as n_lines,
                          else len(string_split(rtrim(line, chr(9)), chr(9))) end), 0)::bigint as n_fields
 from lines
 """
+
+APPROX_TOP_WORDS_SQL = (
+    "with wc as (" + WORD_COUNT_TAB_SQL + ") select word, cnt as est_cnt from wc order by cnt desc, word limit 100"
+)
