@@ -38,7 +38,9 @@ def windowed_word_count(messages: DataFrame, topic: str, window: str = "10 minut
 
     The watermark trails the newest message time by ``watermark``; records older than it are dropped
     and windows behind it are final (append mode emits each window once). Copies of a record are
-    removed while they arrive within the watermark.
+    removed while they arrive within the watermark. With two stateful steps (de-duplication, then the
+    window count) Spark judges lateness against the watermark of the previous micro-batch, so a record
+    is dropped once it is older than the watermark that batch had already reached.
     """
     records = (
         messages.where(F.col("topic") == topic)
