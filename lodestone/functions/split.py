@@ -23,13 +23,24 @@ def _quoted(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def split_tokens(col: Column | str, sep: str) -> Column:
-    """Array of tokens of ``col`` split on the literal separator ``sep`` (Java split rules)."""
+    """Array of tokens of ``col`` split on the literal separator ``sep`` (Java split rules).
+
+    A single-character separator strips the trailing run with ``rtrim`` and splits on the plain
+    character (Java's split fast path); longer separators use an anchored regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    quoted = _quoted(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+        pattern = "\\" + sep if sep in _REGEX_META else sep
+    else:
+        pattern = _quoted(sep)
+        stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, pattern, -1))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.parse import strict_long
 from lodestone.functions.split import split_tokens
 from lodestone.operators.positions import with_position
+from lodestone.sources.lines import quarantine
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -46,27 +47,24 @@ def valid_flows(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, phone, up_flow, down_flow, logged_at)``, one row per valid line.
 
     Copies of a line are removed after parsing and projection, so the shuffle carries numbers, not
-    the raw text.
+    the raw text. The validity filter runs after that de-duplication, which keeps Catalyst from
+    pushing it into the parse (and evaluating the split once more per row).
     """
     cols = ["file_path", "line_no", "phone", "up_flow", "down_flow"]
     if "logged_at" in lines.columns:
         cols.append("logged_at")
     return (
         classify_flow_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(*cols)
+        .select(*cols, "reason")
         .dropDuplicates(["file_path", "line_no"])
+        .where(F.col("reason").isNull())
+        .drop("reason")
     )
 
 
 def invalid_flows(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, line, reason)``, one row per line that fails validation."""
-    return (
-        classify_flow_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_path", "line_no", "line", "reason")
-        .dropDuplicates(["file_path", "line_no"])
-    )
+    return quarantine(classify_flow_lines(lines))
 
 
 def flow_totals(flows: DataFrame) -> DataFrame:

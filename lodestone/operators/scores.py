@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.parse import strict_int
 from lodestone.functions.split import split_tokens
+from lodestone.sources.lines import quarantine
 from lodestone.operators.positions import with_position
 
 PASS_MARK = 60.0
@@ -42,19 +43,16 @@ def valid_score_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, course, name, scores)``, one row per valid line."""
     return (
         classify_score_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("file_path", "line_no", "course", "name", "scores")
+        .select("file_path", "line_no", "course", "name", "scores", "reason")
         .dropDuplicates(["file_path", "line_no"])
+        .where(F.col("reason").isNull())
+        .drop("reason")
     )
 
 
 def invalid_score_lines(lines: DataFrame) -> DataFrame:
-    return (
-        classify_score_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_path", "line_no", "line", "reason")
-        .dropDuplicates(["file_path", "line_no"])
-    )
+    """``(file_path, line_no, line, reason)`` of the lines failing validation."""
+    return quarantine(classify_score_lines(lines))
 
 
 def _score_sum():

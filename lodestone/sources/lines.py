@@ -47,3 +47,16 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None)
         (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
     )
+
+
+def quarantine(classified: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line, reason)`` of classified lines with a reason, one row per line.
+
+    Only failing lines carry their text into the de-duplication shuffle.
+    """
+    failing = F.col("reason").isNotNull()
+    return (
+        classified.select("file_path", "line_no", F.when(failing, F.col("line")).alias("line"), "reason")
+        .dropDuplicates(["file_path", "line_no"])
+        .where(failing)
+    )
