@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.binary import bytes_to_int
 from lodestone.operators.joins import broadcast_if_small
+from lodestone.session import work_dir
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -198,10 +199,24 @@ def page_from(cells: DataFrame, start: str | None, size: int, inclusive: bool =
     return _keep_rows(cells, first_row_keys(scoped, size))
 
 
+DEEP_PAGE_ROWS = 100_000
+
+
 def page_by_number(cells: DataFrame, page: int, size: int) -> DataFrame:
-    """Rows at positions ``(page-1)*size+1 .. page*size``; a page of 1 or less is the first."""
+    """Rows at positions ``(page-1)*size+1 .. page*size``; a page of 1 or less is the first.
+
+    Near pages use a distributed top-k (each task keeps offset + size keys); deep pages number the
+    distinct keys with range-partitioned global positions instead, so no task holds the offset.
+    """
     index = max(page, 1)
-    return _keep_rows(cells, first_row_keys(cells, size, (index - 1) * size))
+    offset = (index - 1) * size
+    if offset + size <= DEEP_PAGE_ROWS:
+        return _keep_rows(cells, first_row_keys(cells, size, offset))
+    from lodestone.operators.positions import with_position
+
+    keys = with_position(cells.select("row_key").distinct(), [F.col("row_key").asc()], "_pos")
+    page_keys = keys.where((F.col("_pos") > offset) & (F.col("_pos") <= offset + size)).select("row_key")
+    return _keep_rows(cells, page_keys)
 
 
 def prefix_scan_limit(cells: DataFrame, start: str, key_prefix: str, qualifier_prefix: str, n: int) -> DataFrame:
@@ -307,23 +322,26 @@ def delete_cell(cells: DataFrame, row_key: str, family: str, qualifier: str) ->
     return cells_only(cells.where(~target))
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, op, value)``: the change with the highest seq per cell."""
+    return changes.groupBy(*CELL_KEY).agg(F.max_by(F.struct("op", "value"), "seq").alias("_w")).select(
+        *CELL_KEY, F.col("_w.op").alias("op"), F.col("_w.value").alias("value")
+    )
+
+
 def apply_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a change log ``(row_key, family, qualifier, op, value, seq)`` into the cells.
 
     Per cell the change with the highest seq decides ('put' keeps its value, 'delete' removes the
-    cell); existing cells rank below every change. One aggregation keyed on the cell, partially
-    applied in each task, so a row receiving many changes is spread over its cells and tasks.
+    cell); existing cells rank below every change. Only the log is aggregated (partially, per task);
+    the table is scanned once and loses the changed cells through an anti-join, broadcast when the
+    set of changed cells is measured small, so a large table is never shuffled for a small log.
     """
-    base = cells_only(cells).select(
-        *CELL_KEY, F.lit("put").alias("op"), "value", F.lit(0).alias("tier"), F.lit(None).cast("bigint").alias("seq")
-    )
-    log = changes.select(*CELL_KEY, "op", "value", F.lit(1).alias("tier"), F.col("seq").cast("bigint"))
-    latest = (
-        base.unionByName(log)
-        .groupBy(*CELL_KEY)
-        .agg(F.max_by(F.struct("op", "value"), F.struct("tier", "seq")).alias("_w"))
-    )
-    return latest.where(F.col("_w.op") == "put").select(*CELL_KEY, F.col("_w.value").alias("value"))
+    work_dir(changes.sparkSession)
+    latest = latest_changes(changes).checkpoint()
+    touched = broadcast_if_small(latest.select(*CELL_KEY))
+    kept = cells_only(cells).join(touched, list(CELL_KEY), "left_anti")
+    return kept.unionByName(latest.where(F.col("op") == "put").select(*CELL_COLUMNS))
 
 
 def check_families(cells: DataFrame, families: Sequence[str]) -> DataFrame:
@@ -364,6 +382,6 @@ def counts_as_cells(counts: DataFrame, family: str = "cf1", qualifier: str = "co
 
 
 def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace or create every cell of ``updates`` (any size): one aggregation keyed on the cell."""
+    """Replace or create every cell of ``updates`` (any size, one row per cell)."""
     changes = updates.select(*CELL_KEY, F.lit("put").alias("op"), "value", F.lit(1).cast("bigint").alias("seq"))
     return apply_changes(cells, changes)

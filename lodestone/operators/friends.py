@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.session import work_dir
+
 DEFAULT_BLOCK = 2048
 DEFAULT_MAX_HOT = 200_000
 
@@ -58,8 +60,8 @@ def inverted_index(edges: DataFrame) -> DataFrame:
 
 def _blocked_edges(edges: DataFrame, block: int, max_hot: int) -> DataFrame:
     """Edges with ``s``: how many buckets the users of their friend are split into (1 if not hot)."""
-    degrees = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("deg"))
-    n_edges = edges.count()
+    degrees = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
+    n_edges = degrees.agg(F.sum("deg")).first()[0] or 0
     threshold = max(block, math.ceil(n_edges / max_hot))
     hot = degrees.where(F.col("deg") > threshold).select(
         "friend_id", F.ceil(F.col("deg") / F.lit(threshold)).cast("int").alias("s")
@@ -78,7 +80,8 @@ def co_occurrence_pairs(edges: DataFrame, block: int = DEFAULT_BLOCK, max_hot: i
     its column (as user_b); block ``(i, j)`` pairs bucket i with bucket j and keeps ``a < b``, so every
     unordered pair is produced exactly once.
     """
-    blocked = _blocked_edges(edges, block, max_hot)
+    work_dir(edges.sparkSession)
+    blocked = _blocked_edges(edges.checkpoint(), block, max_hot)
     every = F.sequence(F.lit(0), F.col("s") - 1)
     left = blocked.select(
         "friend_id", F.col("user_id").alias("user_a"), F.col("b").alias("i"), F.explode(every).alias("j")

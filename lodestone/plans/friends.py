@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestone.operators import friends as FR
 from lodestone.operators import graph as G
+from lodestone.session import work_dir
 from lodestone.sources.sinks import write_delimited
 from lodestone.sources.tables import read_table
 
@@ -22,6 +23,12 @@ def parse_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.edges_from_lines(_lines(spark, tables_dir))
 
 
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table, written once to the shared checkpoint folder for jobs that read it repeatedly."""
+    work_dir(spark)
+    return parse_friend_lists(spark, tables_dir).checkpoint()
+
+
 def friend_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each listed friend, the sorted users who list them."""
     return FR.inverted_index(parse_friend_lists(spark, tables_dir))
@@ -39,7 +46,7 @@ def common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten suggestions per user, by number of shared friends."""
-    edges = parse_friend_lists(spark, tables_dir)
+    edges = _edges(spark, tables_dir)
     return FR.recommendations(edges, FR.co_occurrence_pairs(edges), 10)
 
 

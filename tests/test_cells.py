@@ -173,3 +173,10 @@ def test_decoded_listing(spark):
                                K.CELL_SCHEMA)
     got = {r.qualifier: r.value_text for r in K.list_decoded(df).collect()}
     assert got == {"bal": "-42", "name": "Zoë"}
+
+
+def test_deep_pages_use_positions(table, monkeypatch):
+    near = keys(K.page_by_number(table, 3, 5))
+    monkeypatch.setattr(K, "DEEP_PAGE_ROWS", 3)
+    assert keys(K.page_by_number(table, 3, 5)) == near == ["row19", "row2", "row3", "row4", "row5"]
+    assert keys(K.page_by_number(table, 9, 5)) == []
