@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from lodestone.functions.parse import strict_long
 from lodestone.functions.split import split_tokens
 from lodestone.operators.positions import with_position
-from lodestone.sources.lines import quarantine
+from lodestone.sources.lines import quarantine, valid_once
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
+REASONS = ("too_few_fields", "bad_up", "bad_down")
 
 
 def classify_flow_lines(lines: DataFrame) -> DataFrame:
@@ -47,24 +48,17 @@ def valid_flows(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, phone, up_flow, down_flow, logged_at)``, one row per valid line.
 
     Copies of a line are removed after parsing and projection, so the shuffle carries numbers, not
-    the raw text. The validity filter runs after that de-duplication, which keeps Catalyst from
-    pushing it into the parse (and evaluating the split once more per row).
+    the raw text; each line is parsed once (see ``sources.lines.valid_once``).
     """
     cols = ["file_path", "line_no", "phone", "up_flow", "down_flow"]
     if "logged_at" in lines.columns:
         cols.append("logged_at")
-    return (
-        classify_flow_lines(lines)
-        .select(*cols, "reason")
-        .dropDuplicates(["file_path", "line_no"])
-        .where(F.col("reason").isNull())
-        .drop("reason")
-    )
+    return valid_once(classify_flow_lines(lines), cols, REASONS)
 
 
 def invalid_flows(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, line, reason)``, one row per line that fails validation."""
-    return quarantine(classify_flow_lines(lines))
+    return quarantine(classify_flow_lines(lines), REASONS)
 
 
 def flow_totals(flows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: lines without ':' as ``(file_path, line_no, line)``."""
     return (
         _parsed(lines).where(F.col("_pos") == 0).select("file_path", "line_no", "line")
-        .dropDuplicates(["file_path", "line_no"])
+        .distinct()
     )
 
 

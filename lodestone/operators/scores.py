@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.parse import strict_int
 from lodestone.functions.split import split_tokens
-from lodestone.sources.lines import quarantine
+from lodestone.sources.lines import quarantine, valid_once
 from lodestone.operators.positions import with_position
 
 PASS_MARK = 60.0
+REASONS = ("too_few_fields", "bad_score")
 
 
 def classify_score_lines(lines: DataFrame) -> DataFrame:
@@ -41,18 +42,12 @@ def classify_score_lines(lines: DataFrame) -> DataFrame:
 
 def valid_score_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, course, name, scores)``, one row per valid line."""
-    return (
-        classify_score_lines(lines)
-        .select("file_path", "line_no", "course", "name", "scores", "reason")
-        .dropDuplicates(["file_path", "line_no"])
-        .where(F.col("reason").isNull())
-        .drop("reason")
-    )
+    return valid_once(classify_score_lines(lines), ["file_path", "line_no", "course", "name", "scores"], REASONS)
 
 
 def invalid_score_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, line, reason)`` of the lines failing validation."""
-    return quarantine(classify_score_lines(lines))
+    return quarantine(classify_score_lines(lines), REASONS)
 
 
 def _score_sum():

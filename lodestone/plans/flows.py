@@ -59,14 +59,14 @@ def write_parsed_flows(spark: SparkSession, tables_dir: str, records_dir: str, q
         (
             classified.where(F.col("reason").isNull())
             .select("file_path", "line_no", "phone", "up_flow", "down_flow", "logged_at")
-            .dropDuplicates(["file_path", "line_no"])
+            .distinct()
             .write.mode("errorifexists")
             .parquet(records_dir)
         )
         (
             classified.where(F.col("reason").isNotNull())
             .select("file_path", "line_no", "line", "reason")
-            .dropDuplicates(["file_path", "line_no"])
+            .distinct()
             .write.mode("errorifexists")
             .parquet(quarantine_dir)
         )

@@ -1,8 +1,11 @@
 """Line tables: one row per line of a text file, ``(file_path, line_no, line)``.
 
-A line can be ingested more than once; such repeats are exact copies, so ``distinct_lines`` keeps one
-row per ``(file_path, line_no)``. That is one shuffle keyed on the line's identity, which spreads
-evenly whatever the content (no hot key), and Spark removes copies map-side before it.
+A line can be ingested more than once; such repeats are exact copies (same path, number and text),
+so ``distinct_lines`` keeps one row per ``(file_path, line_no)`` with a whole-row ``distinct``. Spark
+plans that as a hash aggregation on the row (copies removed inside each task, then one shuffle that
+spreads evenly whatever the content); de-duplicating on the key alone would need ``first(line)``,
+which Spark can only run as a sort-based aggregation. Parsers apply the same whole-row ``distinct``
+to their parsed columns, which copies also share.
 
 ``read_text_lines`` builds the same table from real text files without ever reading a file in one
 task: each split numbers its own lines, and a small per-split table of counts (one row per split)
@@ -11,13 +14,15 @@ gives each split its offset within its file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``; repeated ingestions of a line are copies."""
-    return lines.dropDuplicates(["file_path", "line_no"])
+    return lines.distinct()
 
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
@@ -49,14 +54,37 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None)
     )
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """``(file_path, line_no, line, reason)`` of classified lines with a reason, one row per line.
+def reason_code(reasons: Sequence[str], reason: str = "reason") -> Column:
+    """0 for a valid line (NULL reason), else the 1-based index of its reason in ``reasons``."""
+    return F.coalesce(F.array_position(F.array(*[F.lit(r) for r in reasons]), F.col(reason)), F.lit(0)).cast("int")
+
+
+def valid_once(classified: DataFrame, columns: Sequence[str], reasons: Sequence[str]) -> DataFrame:
+    """``columns`` of the valid lines, one row per line.
+
+    Copies are removed by grouping on the parsed columns; the validity code travels as an integer
+    ``max`` (a fixed-width buffer, so still a hash aggregation). Filtering on that aggregate result
+    cannot be pushed below the aggregation into the parse, so each line is split and parsed once.
+    """
+    return (
+        classified.select(*columns, reason_code(reasons).alias("_code"))
+        .groupBy(*columns)
+        .agg(F.max("_code").alias("_code"))
+        .where(F.col("_code") == 0)
+        .drop("_code")
+    )
+
+
+def quarantine(classified: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """``(file_path, line_no, line, reason)`` of the lines with a reason, one row per line.
 
     Only failing lines carry their text into the de-duplication shuffle.
     """
-    failing = F.col("reason").isNotNull()
+    code = reason_code(reasons)
     return (
-        classified.select("file_path", "line_no", F.when(failing, F.col("line")).alias("line"), "reason")
-        .dropDuplicates(["file_path", "line_no"])
-        .where(failing)
+        classified.select("file_path", "line_no", F.when(code > 0, F.col("line")).alias("line"), code.alias("_code"))
+        .groupBy("file_path", "line_no", "line")
+        .agg(F.max("_code").alias("_code"))
+        .where(F.col("_code") > 0)
+        .select("file_path", "line_no", "line", F.element_at(F.array(*[F.lit(r) for r in reasons]), F.col("_code")).alias("reason"))
     )
