@@ -316,6 +316,23 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return kept.unionByName(puts)
 
 
+def rows_to_cells(rows: DataFrame, family: str, int_columns: Sequence[str] = INT_QUALIFIERS,
+                  key: str = "row_key") -> DataFrame:
+    """Typed rows to cells, one per non-null column: strings as UTF-8, ints as 4 big-endian bytes."""
+    from lodestone.functions.binary import int_to_bytes
+
+    columns = [c for c in rows.columns if c != key]
+    encoded = rows.select(
+        F.col(key).alias("row_key"),
+        *[(int_to_bytes(c) if c in int_columns else F.encode(F.col(c).cast("string"), "UTF-8")).alias(c) for c in columns],
+    )
+    return (
+        encoded.unpivot("row_key", columns, "qualifier", "value")
+        .where(F.col("value").isNotNull())
+        .select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+    )
+
+
 def delete_cell(cells: DataFrame, row_key: str, family: str, qualifier: str) -> DataFrame:
     """Remove one column of one row; the row keeps its other cells."""
     target = (F.col("row_key") == row_key) & (F.col("family") == family) & (F.col("qualifier") == qualifier)

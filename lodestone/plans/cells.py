@@ -83,27 +83,9 @@ def batch_rows(spark: SparkSession) -> DataFrame:
     )
 
 
-def typed_rows_to_cells(rows: DataFrame, family: str, int_columns: tuple[str, ...] = ("age",)) -> DataFrame:
-    """One cell per non-null column of typed rows: strings as UTF-8, ints as 4 bytes."""
-    from pyspark.sql import functions as F
-
-    from lodestone.functions.binary import int_to_bytes
-
-    columns = [c for c in rows.columns if c != "row_key"]
-    encoded = rows.select(
-        "row_key",
-        *[(int_to_bytes(c) if c in int_columns else F.encode(F.col(c), "UTF-8")).alias(c) for c in columns],
-    )
-    return (
-        encoded.unpivot("row_key", columns, "qualifier", "value")
-        .where(F.col("value").isNotNull())
-        .select("row_key", F.lit(family).alias("family"), "qualifier", "value")
-    )
-
-
 def cell_batch_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table after loading rows row2..row19 with name, no and age cells."""
-    return K.put_cells(_cells(spark, tables_dir), typed_rows_to_cells(batch_rows(spark), "cf1"))
+    return K.put_cells(_cells(spark, tables_dir), K.rows_to_cells(batch_rows(spark), "cf1"))
 
 
 def cell_delete_column(spark: SparkSession, tables_dir: str) -> DataFrame:

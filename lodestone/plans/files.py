@@ -32,6 +32,14 @@ def write_merged_small_files(spark: SparkSession, tables_dir: str, out_dir: str)
     write_merged_file(merge_small_files(spark, tables_dir), out_dir, "content", "pos")
 
 
+def merge_folder(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Merge the files beneath ``folder`` (read whole, never split) into one ordered file."""
+    from lodestone.sources.files import read_whole_files
+
+    merged = FI.merged_contents(read_whole_files(spark, folder).select("path", "content"))
+    write_merged_file(merged, out_dir, "content", "pos")
+
+
 def distinct_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct content with its number of files and smallest path."""
     return FI.distinct_contents(_files(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestone.operators import flows as FL
 from lodestone.plans.sqltext import TAB, int_sql, split_sql
+from lodestone.sources.delimited import read_delimited
 from lodestone.sources.sinks import write_delimited
 from lodestone.sources.tables import read_table
 
@@ -83,8 +84,8 @@ TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigi
 
 
 def read_flow_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``phone<TAB>up<TAB>down<TAB>total`` text written by ``write_flow_totals``."""
-    return spark.read.schema(TOTALS_SCHEMA).option("sep", "\t").option("mode", "FAILFAST").csv(path)
+    """Read ``phone<TAB>up<TAB>down<TAB>total`` text; a missing or bad number fails the job."""
+    return read_delimited(spark, path, "\t", TOTALS_SCHEMA, line_sep="\n")
 
 
 def write_sorted_flow_totals(spark: SparkSession, totals_dir: str, out_dir: str) -> None:

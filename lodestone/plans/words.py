@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators import words as W
+from lodestone.sources.delimited import parse_delimited, read_lines
 from lodestone.sources.lines import distinct_lines
 from lodestone.sources.sinks import write_delimited, write_partitioned_delimited
 from lodestone.sources.tables import read_table
@@ -85,15 +86,14 @@ def write_bucketed_word_count(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>cnt`` text output; a line without a valid count fails the job."""
-    fields = F.split(F.col("value"), "\t", -1)
-    cnt = F.element_at(fields, -1)
-    return spark.read.text(path).select(
-        F.array_join(F.slice(fields, 1, F.size(fields) - 1), "\t").alias("word"),
-        F.when(cnt.rlike("^[0-9]+\\z"), cnt.cast("bigint"))
-        .otherwise(F.raise_error(F.concat(F.lit("bad count in line: "), F.col("value"))))
-        .alias("cnt"),
-    )
+    """Read ``word<TAB>cnt`` text output; a line without a valid count fails the job.
+
+    The count is the last field; the word is everything before the last tab.
+    """
+    lines = read_lines(spark, path, "\n")
+    fields = F.split(F.col("line"), "\t", -1)
+    word = F.array_join(F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))), "\t").alias("word")
+    return parse_delimited(lines, "\t", "cnt bigint", positions=[-1], keep=[word])
 
 
 def write_sorted_word_counts(spark: SparkSession, counts_dir: str, out_dir: str) -> None:

@@ -25,9 +25,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """Read text files under ``path`` as ``(file_path, line_no, line)`` with 1-based line numbers."""
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None,
+                    recursive: bool = True) -> DataFrame:
+    """Read text files under ``path`` as ``(file_path, line_no, line)`` with 1-based line numbers.
+
+    With ``recursive`` every file at any depth is read and folder names are not taken as partition
+    columns (a mixed folder may hold ``dt=...`` sub-folders next to plain files).
+    """
     reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     raw = (
