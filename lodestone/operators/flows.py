@@ -44,14 +44,14 @@ def classify_flow_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_n")
 
 
-def valid_flows(lines: DataFrame) -> DataFrame:
+def valid_flows(lines: DataFrame, with_time: bool = True) -> DataFrame:
     """``(file_path, line_no, phone, up_flow, down_flow, logged_at)``, one row per valid line.
 
     Copies of a line are removed after parsing and projection, so the shuffle carries numbers, not
     the raw text; each line is parsed once (see ``sources.lines.valid_once``).
     """
     cols = ["file_path", "line_no", "phone", "up_flow", "down_flow"]
-    if "logged_at" in lines.columns:
+    if with_time and "logged_at" in lines.columns:
         cols.append("logged_at")
     return valid_once(classify_flow_lines(lines), cols, REASONS)
 

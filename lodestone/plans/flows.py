@@ -28,7 +28,7 @@ def flow_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phone_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-phone upload, download and combined traffic."""
-    flows = FL.valid_flows(_lines(spark, tables_dir)).select("file_path", "line_no", "phone", "up_flow", "down_flow")
+    flows = FL.valid_flows(_lines(spark, tables_dir), with_time=False)
     return FL.flow_totals(flows)
 
 

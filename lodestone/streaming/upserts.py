@@ -24,9 +24,9 @@ def changed_flow_totals(lines: DataFrame) -> DataFrame:
     """Streaming per-phone sums over distinct valid lines (use output mode 'update')."""
     valid = (
         classify_flow_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("file_path", "line_no", "phone", "up_flow", "down_flow")
+        .select("file_path", "line_no", "phone", "up_flow", "down_flow", F.col("reason").isNull().alias("ok"))
         .dropDuplicates(["file_path", "line_no"])
+        .where("ok")
     )
     return valid.groupBy("phone").agg(F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"))
 
