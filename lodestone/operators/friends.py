@@ -110,11 +110,14 @@ def recommendations(edges: DataFrame, pairs: DataFrame, k: int = 10) -> DataFram
     then by id. The top-k filter on ``row_number`` is planned as a group limit that already keeps only
     k rows per user inside each task before the shuffle.
     """
-    counts = pairs.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("common_count"))
-    both = counts.select(
-        F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id"), "common_count"
-    ).unionByName(
-        counts.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id"), "common_count")
+    both_ways = F.array(
+        F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id")),
+        F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id")),
+    )
+    both = (
+        pairs.select(F.explode(both_ways).alias("p"))
+        .groupBy("p.user_id", "p.candidate_id")
+        .agg(F.count(F.lit(1)).alias("common_count"))
     )
     listed = edges.select(F.col("user_id"), F.col("friend_id").alias("candidate_id"))
     fresh = both.join(listed, ["user_id", "candidate_id"], "left_anti")
