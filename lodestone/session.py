@@ -13,8 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "lodestone") -> SparkSession:
-    """A session with adaptive execution and UTC time; other settings come from the cluster."""
+    """A session with adaptive execution and UTC time; other settings come from the cluster.
+
+    Streaming state (exact de-duplication keys, running counts) lives in RocksDB on local disk, with
+    snapshots in the checkpoint, so it can outgrow executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "lodestone") -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 

@@ -88,3 +88,11 @@ def test_approx_distinct_is_close(spark):
     df = lines(spark, ["\t".join(f"w{i}" for i in range(j * 100, j * 100 + 100)) for j in range(30)])
     est = W.approx_distinct_words(df, "\t").first().distinct_words
     assert abs(est - 3000) / 3000 < 0.05
+
+
+def test_line_and_field_counters_are_observed(spark, sf_small):
+    from lodestone.plans import words as P
+
+    counters = P.count_lines_and_fields(spark, sf_small)
+    row = P.line_field_counters(spark, sf_small).first()
+    assert counters == {"n_lines": row.n_lines, "n_fields": row.n_fields}
