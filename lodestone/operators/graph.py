@@ -24,30 +24,29 @@ def undirected(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(user_id, component_id)``: each node with the smallest id (by bytes) of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label. Labels only decrease and each stays
-    inside the component, so the fixed point is the component minimum; jumping makes the number of
-    rounds grow roughly with the logarithm of the component diameter.
+    Min-label propagation with pointer jumping. Every node also links to itself, so one join and one
+    aggregation per round give each node both its current label and the smallest label among its
+    neighbours; the node then jumps to its new label's label. Labels only decrease and stay inside
+    the component, so the fixed point is the component minimum; jumping makes the number of rounds
+    grow roughly with the logarithm of the component diameter.
     """
     work_dir(edges.sparkSession)
-    links = undirected(edges).checkpoint()
     nodes = edges.select(F.col("user_id").alias("node")).unionByName(
         edges.select(F.col("friend_id").alias("node"))
     ).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    links = undirected(edges).unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).checkpoint()
+    labels = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = (
             links.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
+            .agg(
+                F.min("label").alias("label"),
+                F.min(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"),
+            )
         )
-        spread = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parents, "label", "left").select(
+        parents = offered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = offered.join(parents, "label", "left").select(
             "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         ).checkpoint()
         changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
