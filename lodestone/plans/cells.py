@@ -51,6 +51,16 @@ def load_cell_table(spark: SparkSession, cells: DataFrame, namespace: str, table
     return spark.table(name).select(*K.CELL_COLUMNS)
 
 
+def drop_cell_table(spark: SparkSession, namespace: str, table: str) -> None:
+    """Drop a loaded cell table (its files stay where the load wrote them)."""
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+
+
+def drop_namespace(spark: SparkSession, namespace: str) -> None:
+    """Drop an empty namespace; fails while it still holds a table."""
+    spark.sql(f"DROP NAMESPACE {namespace} RESTRICT")
+
+
 def create_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported cells loaded into catalog table ns1.t1 with families cf1 and cf2."""
     return load_cell_table(spark, _cells(spark, tables_dir), NAMESPACE, TABLE, FAMILIES)

@@ -30,12 +30,18 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 def start_message_word_count(messages: DataFrame, topic: str, snapshots_root: str, checkpoint: str,
                              available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Running word count; after every micro-batch the complete table is written as a new version."""
-    counts = SW.running_word_count(messages, topic)
+    return start_complete_snapshots(SW.running_word_count(messages, topic), snapshots_root, checkpoint,
+                                    available_now, processing_time)
 
-    def snapshot(df: DataFrame, epoch: int) -> None:
-        SK.write_version(df, snapshots_root, epoch)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(snapshot).option("checkpointLocation", checkpoint)
+def start_complete_snapshots(aggregated: DataFrame, snapshots_root: str, checkpoint: str,
+                             available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Emit the complete result table of a streaming aggregation after every micro-batch."""
+    writer = (
+        aggregated.writeStream.outputMode("complete")
+        .foreachBatch(SK.snapshot_writer(snapshots_root))
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, available_now, processing_time).start()
 
 

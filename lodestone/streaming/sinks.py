@@ -46,3 +46,16 @@ def read_latest(spark: SparkSession, root: str, below: int | None = None) -> Dat
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def snapshot_writer(root: str):
+    """foreachBatch function writing each micro-batch's complete result table as version ``epoch``.
+
+    Used with output mode 'complete': every version is the whole result after that batch, and a
+    replayed batch rewrites the same version.
+    """
+
+    def write(df: DataFrame, epoch: int) -> None:
+        write_version(df, root, epoch)
+
+    return write

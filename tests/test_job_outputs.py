@@ -105,3 +105,12 @@ def test_table_versions_are_never_overwritten(spark, sf_small):
     first = cells.save_version(df, root)
     second = cells.save_version(df, root)
     assert first != second and os.path.isdir(first.replace("file:", "")) and os.path.isdir(second)
+
+
+def test_namespace_drops_after_its_table(spark, sf_small):
+    cells.load_cell_table(spark, read_table(spark, sf_small, "kv_cells"), "ns_tmp", "t_tmp", ("cf1", "cf2"))
+    with pytest.raises(Exception):
+        cells.drop_namespace(spark, "ns_tmp")
+    cells.drop_cell_table(spark, "ns_tmp", "t_tmp")
+    cells.drop_namespace(spark, "ns_tmp")
+    assert "ns_tmp" not in [r[0] for r in spark.sql("SHOW NAMESPACES").collect()]

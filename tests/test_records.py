@@ -125,3 +125,29 @@ def test_order_validation_and_revenue(spark):
     products = lines(spark, PRODUCTS + ["p3\tpad\tc2\tTBD"], "/shop/t_product")
     rev = {r.category: (r.n_orders, r.units, str(r.revenue)) for r in C.revenue_by_category(orders, products).collect()}
     assert rev == {"c1": (2, 5, "25.00"), "c2": (1, 1, "8.00")}
+
+
+def test_top_per_group_and_secondary_sort(spark):
+    from lodestone.operators.ranking import secondary_sort, top_per_group
+
+    df = spark.createDataFrame([("a", "x", 3.0), ("a", "y", 5.0), ("b", "z", 1.0), ("a", "w", 5.0)],
+                               "course string, name string, avg double")
+    best = top_per_group(df, ["course"], [F.col("avg").desc(), F.col("name")], 1)
+    assert sorted(tuple(r) for r in best.collect()) == [("a", "w", 5.0), ("b", "z", 1.0)]
+    two = top_per_group(df, ["course"], [F.col("avg").desc(), F.col("name")], 2, rank_col="rank")
+    assert sorted((r.name, r.rank) for r in two.collect()) == [("w", 1), ("y", 2), ("z", 1)]
+    ordered = secondary_sort(df, [F.col("course"), F.col("avg").desc(), F.col("name")]).orderBy("pos").collect()
+    assert [r.name for r in ordered] == ["w", "y", "x", "z"]
+
+
+def test_lookup_joins_agree_on_unique_catalog(spark):
+    import random
+
+    rnd = random.Random(5)
+    products = [f"p{i}\tname{i}\tcat{i % 3}\t{i}.5" for i in range(40)]
+    orders = [f"{i}\t2024010{1 + i % 9}\tp{rnd.randrange(60)}\t{rnd.randrange(9)}" for i in range(300)]
+    o = lines(spark, orders, "/shop/d/t_order")
+    p = lines(spark, products, "/shop/t_product")
+    mapped = sorted(tuple(r) for r in C.map_side_join(o, p).collect())
+    reduced = sorted(tuple(r) for r in C.reduce_side_join(o.unionByName(p)).collect())
+    assert mapped == reduced and len(mapped) > 100
