@@ -171,8 +171,8 @@ def column_prefix(prefix: str) -> Column:
 
 
 def _keep_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cells of a bounded key set (a limit or a page), broadcast for a shuffle-free semi-join."""
-    return cells_only(cells.join(F.broadcast(keys), "row_key", "left_semi"))
+    """Cells of a limited key set (a limit or a page): a semi-join, broadcast when measured small."""
+    return cells_only(cells.join(broadcast_if_small(keys), "row_key", "left_semi"))
 
 
 def first_row_keys(cells: DataFrame, n: int, offset: int = 0) -> DataFrame:
@@ -309,10 +309,11 @@ def puts_frame(spark: SparkSession, row_key: str, values: Sequence[tuple[str, st
 def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Create or replace each given cell; other cells stay. Repeating a put changes nothing.
 
-    Meant for puts given as parameters (bounded, broadcast); large change sets use ``apply_changes``.
+    The put keys are broadcast when measured small (as parameter puts are), so the table is only
+    scanned; large change sets are better merged with ``apply_changes``.
     """
     puts = puts.select(*CELL_COLUMNS).dropDuplicates(list(CELL_KEY))
-    kept = cells_only(cells).join(F.broadcast(puts.select(*CELL_KEY)), list(CELL_KEY), "left_anti")
+    kept = cells_only(cells).join(broadcast_if_small(puts.select(*CELL_KEY)), list(CELL_KEY), "left_anti")
     return kept.unionByName(puts)
 
 

@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.session import work_dir
 
-FRONTIER_BROADCAST_ROWS = 1_000_000
-
-
 def undirected(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
     """Both directions of every edge, without self loops: ``(src, dst)``."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst"))
@@ -61,8 +59,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
     """``(user_id, hops)``: fewest directed edges from ``source`` to each reachable id (source: 0).
 
-    Breadth-first search, one round per distance. The frontier is counted every round; it is
-    broadcast only while that count is within ``FRONTIER_BROADCAST_ROWS``, else joined by shuffle.
+    Breadth-first search, one round per distance. The frontier is broadcast only while its measured
+    size is within the broadcast limit, else joined by shuffle.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -74,7 +72,7 @@ def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> D
     depth = 0
     while size > 0 and (max_rounds is None or depth < max_rounds):
         depth += 1
-        side = F.broadcast(frontier) if size <= FRONTIER_BROADCAST_ROWS else frontier
+        side = broadcast_if_small(frontier)
         reached = (
             links.join(side, "user_id")
             .select(F.col("friend_id").alias("user_id"))
