@@ -9,7 +9,10 @@ to their parsed columns, which copies also share.
 
 ``read_text_lines`` builds the same table from real text files without ever reading a file in one
 task: each split numbers its own lines, and a small per-split table of counts (one row per split)
-gives each split its offset within its file.
+gives each split its offset within its file; that table is written once (it is small) and broadcast
+when measured small, so the text itself is never shuffled. The scan runs twice (counts, then lines); a file scan is
+deterministic (same splits, same row order, hence the same row ids), so no copy of the text is
+written, provided the files do not change while the job runs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestone.operators.joins import broadcast_if_small
+from lodestone.session import work_dir
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``; repeated ingestions of a line are copies."""
@@ -45,7 +51,6 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None,
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
         )
-        .checkpoint()
     )
     splits = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
@@ -53,8 +58,9 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None,
     in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(in_file), F.lit(0)))
-    return raw.join(offsets, ["file_path", "block_start"]).select(
+    work_dir(spark)
+    offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(in_file), F.lit(0))).checkpoint()
+    return raw.join(broadcast_if_small(offsets), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
