@@ -27,13 +27,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     neighbours; the node then jumps to its new label's label. Labels only decrease and stay inside
     the component, so the fixed point is the component minimum; jumping makes the number of rounds
     grow roughly with the logarithm of the component diameter.
+
+    The link table is written once hash-partitioned by ``src`` and every round's labels are written
+    partitioned by ``node`` with the same partition count, so the per-round join shuffles only the
+    labels (one row per node), never the links.
     """
-    work_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    work_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.col("user_id").alias("node")).unionByName(
         edges.select(F.col("friend_id").alias("node"))
     ).distinct()
-    links = undirected(edges).unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).checkpoint()
-    labels = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).checkpoint()
+    self_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    links = undirected(edges).unionByName(self_links).repartition(n, "src").checkpoint()
+    labels = (
+        links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).repartition(n, "node").checkpoint()
+    )
     for _ in range(max_rounds):
         offered = (
             links.join(labels.withColumnRenamed("node", "src"), "src")
@@ -44,9 +53,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             )
         )
         parents = offered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = offered.join(parents, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
+        jumped = (
+            offered.join(parents, "label", "left")
+            .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
+            .repartition(n, "node")
+            .checkpoint()
+        )
         changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
