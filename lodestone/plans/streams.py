@@ -86,11 +86,12 @@ def start_flow_totals(lines: DataFrame, table_root: str, checkpoint: str,
 
 def start_cell_mutations(mutations: DataFrame, base_cells: DataFrame, table_root: str, checkpoint: str,
                          available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Apply streamed puts and deletes to the cell table, one new table version per micro-batch."""
+    """Apply streamed puts and deletes to the cell table; each micro-batch rewrites touched buckets."""
+    U.load_base_cells(base_cells, table_root)
     writer = (
         U.latest_cell_changes(mutations)
         .writeStream.outputMode("update")
-        .foreachBatch(U.upsert_cells(table_root, base_cells))
+        .foreachBatch(U.upsert_cells(table_root))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, processing_time).start()
@@ -138,7 +139,7 @@ def stream_phone_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream_phone_flow_totals")
     lines = stream_table(spark, table_glob(tables_dir, "flow_records"), "flow_records")
     _run(start_flow_totals(lines, f"{work}/totals", f"{work}/checkpoint", available_now=True))
-    return _latest_or_empty(spark, f"{work}/totals", U.TOTALS_SCHEMA)
+    return U.read_totals(spark, f"{work}/totals")
 
 
 def stream_cell_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +148,7 @@ def stream_cell_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = read_table(spark, tables_dir, "kv_cells")
     mutations = stream_table(spark, table_glob(tables_dir, "kv_mutations"), "kv_mutations")
     _run(start_cell_mutations(mutations, base, f"{work}/cells", f"{work}/checkpoint", available_now=True))
-    latest = SK.read_latest(spark, f"{work}/cells")
-    return latest if latest is not None else base.select("row_key", "family", "qualifier", "value")
+    return U.read_cells(spark, f"{work}/cells")
 
 
 

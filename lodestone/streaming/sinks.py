@@ -59,3 +59,75 @@ def snapshot_writer(root: str):
         write_version(df, root, epoch)
 
     return write
+
+
+# Bucketed epochs --------------------------------------------------------------------------------
+#
+# An upserted table lives under a root as ``epoch=<n>/bucket=<b>/`` folders. Rows are hash-bucketed
+# by their key; epoch ``n`` holds new full contents for just the buckets it touched, so a micro-batch
+# rewrites only those buckets, never the whole table. The current table is, for every bucket, its
+# folder in the newest committed epoch (an epoch commits with Spark's ``_SUCCESS`` marker). A replayed
+# micro-batch rewrites its own epoch with the same content.
+
+
+def bucket_of(columns: list[str], n_buckets: int):
+    """Bucket number of a row: a hash of its key columns modulo ``n_buckets``."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
+
+
+def epoch_path(root: str, epoch: int) -> str:
+    return f"{root.rstrip('/')}/epoch={epoch:012d}"
+
+
+def _committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, object]]:
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("epoch="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append((int(name.split("=", 1)[1]), status.getPath()))
+    return sorted(found, key=lambda e: e[0])
+
+
+def latest_buckets(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """For every bucket, the folder of its newest committed epoch (optionally below ``below``)."""
+    _, fs = _fs(spark, root)
+    latest: dict[int, str] = {}
+    for epoch, path in _committed_epochs(spark, root):
+        if below is not None and epoch >= below:
+            continue
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                latest[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return latest
+
+
+def has_epochs(spark: SparkSession, root: str) -> bool:
+    return bool(_committed_epochs(spark, root))
+
+
+def read_buckets(spark: SparkSession, root: str, schema: str, buckets=None, below: int | None = None) -> DataFrame:
+    """The current rows of the chosen buckets (all by default); empty when there are none."""
+    chosen = latest_buckets(spark, root, below)
+    if buckets is not None:
+        wanted = set(buckets)
+        chosen = {b: p for b, p in chosen.items() if b in wanted}
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen.values())
+
+
+def write_buckets(df: DataFrame, root: str, epoch: int, bucket_col: str = "bucket") -> None:
+    """Write ``df`` (with a bucket column) as epoch ``epoch``, one folder and file per bucket it holds.
+
+    Choose the bucket count so that a bucket stays around a few hundred megabytes: each touched
+    bucket is rewritten by one task.
+    """
+    df.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(epoch_path(root, epoch))

@@ -1,9 +1,10 @@
-"""Micro-batch upserts into versioned tables: per-phone traffic totals and cell mutations.
+"""Micro-batch upserts into bucketed tables: per-phone traffic totals and cell mutations.
 
 The running aggregate lives in the stream's state store (output mode 'update' hands each micro-batch
-only the keys it changed); the batch function replaces those keys in the newest table version and
-writes the next version. A line or record seen in an earlier batch is recognised by the stream's
-de-duplication state, so it never counts twice, even across restarts.
+only the keys it changed); the batch function rewrites just the hash buckets holding those keys, as a
+new epoch of the table (see ``streaming.sinks``), so the cost of a micro-batch follows the size of
+its changes, not of the table. A line or record seen in an earlier batch is recognised by the
+stream's de-duplication state, so it never counts twice, even across restarts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestone.operators import cells as K
 from lodestone.operators.flows import classify_flow_lines
-from lodestone.streaming.sinks import read_latest, write_version
+from lodestone.streaming.sinks import bucket_of, has_epochs, read_buckets, write_buckets
 
 TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
 
@@ -31,24 +32,44 @@ def changed_flow_totals(lines: DataFrame) -> DataFrame:
     return valid.groupBy("phone").agg(F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"))
 
 
-def upsert_totals(table_root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing the changed phones' totals in the totals table."""
+DEFAULT_BUCKETS = 64
+
+
+def _touched(changed: DataFrame) -> list[int]:
+    """Bucket numbers present in a micro-batch (at most the bucket count).
+
+    The batch is persisted by the caller: re-running a micro-batch's stateful plan for every use
+    would repeat its work.
+    """
+    return [r[0] for r in changed.select("bucket").distinct().collect()]
+
+
+def upsert_totals(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function replacing the changed phones' totals, bucket by bucket."""
 
     def apply(changed: DataFrame, epoch: int) -> None:
         spark = changed.sparkSession
         fresh = changed.select(
             "phone", "up_flow", "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow")
-        )
-        previous = read_latest(spark, table_root, below=epoch)
-        if previous is None:
-            merged = fresh
-        else:
-            merged = previous.join(fresh.select("phone"), "phone", "left_anti").unionByName(fresh)
-        write_version(merged, table_root, epoch)
+        ).withColumn("bucket", bucket_of(["phone"], n_buckets)).persist()
+        try:
+            touched = _touched(fresh)
+            previous = read_buckets(spark, table_root, TOTALS_SCHEMA, touched, below=epoch)
+            kept = previous.join(fresh.select("phone"), "phone", "left_anti").withColumn(
+                "bucket", bucket_of(["phone"], n_buckets)
+            )
+            write_buckets(kept.unionByName(fresh), table_root, epoch)
+        finally:
+            fresh.unpersist()
 
     return apply
 
 
+def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current per-phone totals table."""
+    return read_buckets(spark, table_root, TOTALS_SCHEMA)
+
+
 def latest_cell_changes(mutations: DataFrame) -> DataFrame:
     """Streaming winner per cell: the mutation with the highest seq so far (output mode 'update')."""
     return mutations.groupBy(*K.CELL_KEY).agg(
@@ -56,20 +77,38 @@ def latest_cell_changes(mutations: DataFrame) -> DataFrame:
     ).select(*K.CELL_KEY, F.col("_w.op").alias("op"), F.col("_w.value").alias("value"), "seq")
 
 
-def upsert_cells(table_root: str, base: DataFrame) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function applying each batch's winning mutations to the cell table.
+def load_base_cells(base: DataFrame, table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the starting cell table as epoch 0, bucketed by row key (once, before the stream)."""
+    spark = base.sparkSession
+    if not has_epochs(spark, table_root):
+        cells = K.cells_only(base).withColumn("bucket", bucket_of(["row_key"], n_buckets))
+        write_buckets(cells, table_root, 0)
+
 
-    The first batch starts from ``base`` (the exported cells). A mutation that arrives after one with
-    a higher seq for the same cell leaves the stream's winner unchanged, so it has no effect.
+def upsert_cells(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function applying each batch's winning mutations to the touched buckets.
+
+    Micro-batch ``n`` writes epoch ``n + 1`` (epoch 0 is the starting table). A mutation that arrives
+    after one with a higher seq for the same cell leaves the stream's winner unchanged, so it has no
+    effect. All cells of a row share a bucket.
     """
 
     def apply(changed: DataFrame, epoch: int) -> None:
         spark: SparkSession = changed.sparkSession
-        previous = read_latest(spark, table_root, below=epoch)
-        current = K.cells_only(base) if previous is None else previous
-        keys = changed.select(*K.CELL_KEY)
-        kept = current.join(keys, list(K.CELL_KEY), "left_anti")
-        puts = changed.where(F.col("op") == "put").select(*K.CELL_COLUMNS)
-        write_version(kept.unionByName(puts), table_root, epoch)
+        changed = changed.withColumn("bucket", bucket_of(["row_key"], n_buckets)).persist()
+        try:
+            touched = _touched(changed)
+            current = read_buckets(spark, table_root, K.CELL_SCHEMA, touched, below=epoch + 1)
+            kept = current.join(changed.select(*K.CELL_KEY), list(K.CELL_KEY), "left_anti")
+            puts = changed.where(F.col("op") == "put").select(*K.CELL_COLUMNS)
+            merged = kept.unionByName(puts).withColumn("bucket", bucket_of(["row_key"], n_buckets))
+            write_buckets(merged, table_root, epoch + 1)
+        finally:
+            changed.unpersist()
 
     return apply
+
+
+def read_cells(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current cell table."""
+    return read_buckets(spark, table_root, K.CELL_SCHEMA)

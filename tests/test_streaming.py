@@ -10,11 +10,14 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from lodestone.operators import cells as K
 from lodestone.operators import flows as FL
 from lodestone.plans import streams as ST
 from lodestone.sources.tables import read_table
 from lodestone.streaming import sinks as SK
+from lodestone.streaming import upserts as U
 from lodestone.streaming.sources import stream_table
 from tests.conftest import rows_of
 
@@ -111,7 +114,7 @@ def test_flow_totals_stream_equals_batch_with_restart(spark, data_root):
     for _ in range(2):
         ST.start_flow_totals(stream_table(spark, src, "flow_records", max_files_per_trigger=1), f"{work}/totals",
                              f"{work}/ck", available_now=True).awaitTermination()
-    final = SK.read_latest(spark, f"{work}/totals")
+    final = U.read_totals(spark, f"{work}/totals")
     assert rows_of(final) == rows_of(FL.flow_totals(FL.valid_flows(lines)))
 
 
@@ -123,4 +126,20 @@ def test_cell_mutation_stream_ignores_older_changes(spark, data_root):
     _split_table(spark, mutations, src, 3)
     stream = stream_table(spark, src, "kv_mutations", max_files_per_trigger=1)
     ST.start_cell_mutations(stream, cells, f"{work}/cells", f"{work}/ck", available_now=True).awaitTermination()
-    assert rows_of(SK.read_latest(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
+    assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
+    epochs = sorted(os.listdir(f"{work}/cells"))
+    assert epochs[0] == "epoch=000000000000" and len(epochs) == 4
+
+
+def test_micro_batch_rewrites_only_touched_buckets(spark, data_root):
+    cells = read_table(spark, os.path.join(data_root, "sf0.001"), "kv_cells")
+    root = os.path.join(folder(), "cells")
+    U.load_base_cells(cells, root, n_buckets=8)
+    assert len(os.listdir(SK.epoch_path(root, 0))) > 2
+    one = spark.createDataFrame([("row1", "cf1", "no", "put", bytearray(b"x"), 10)], K.CHANGE_SCHEMA)
+    U.upsert_cells(root, n_buckets=8)(one.drop("seq").withColumn("seq", F.lit(10)), 0)
+    touched = [d for d in os.listdir(SK.epoch_path(root, 1)) if d.startswith("bucket=")]
+    assert len(touched) == 1
+    current = {(r.row_key, r.qualifier): bytes(r.value) for r in U.read_cells(spark, root).collect()}
+    assert current[("row1", "no")] == b"x" and len(current) == cells.count() + (0 if ("row1", "no") in {
+        (r.row_key, r.qualifier) for r in cells.collect()} else 1)
