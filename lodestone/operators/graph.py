@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.operators.joins import broadcast_if_small
+from lodestone.operators.joins import DEFAULT_BROADCAST_LIMIT
 from lodestone.session import work_dir
 
 def undirected(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     the component, so the fixed point is the component minimum; jumping makes the number of rounds
     grow roughly with the logarithm of the component diameter.
 
-    The link table is written once hash-partitioned by ``src`` and every round's labels are written
-    partitioned by ``node`` with the same partition count, so the per-round join shuffles only the
-    labels (one row per node), never the links.
+    The link table is written once hash-partitioned by ``src``; the checkpoint keeps that
+    partitioning, so each round's join shuffles only the labels (one row per node), never the links.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -40,9 +39,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ).distinct()
     self_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     links = undirected(edges).unionByName(self_links).repartition(n, "src").checkpoint()
-    labels = (
-        links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).repartition(n, "node").checkpoint()
-    )
+    labels = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = (
             links.join(labels.withColumnRenamed("node", "src"), "src")
@@ -56,7 +53,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = (
             offered.join(parents, "label", "left")
             .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .repartition(n, "node")
             .checkpoint()
         )
         changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
@@ -71,8 +67,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
     """``(user_id, hops)``: fewest directed edges from ``source`` to each reachable id (source: 0).
 
-    Breadth-first search, one round per distance. The frontier is broadcast only while its measured
-    size is within the broadcast limit, else joined by shuffle.
+    Breadth-first search, one round per distance. Each round's frontier is checkpointed and one
+    small job returns its row count and byte size; the next round broadcasts it only while that
+    size is within the broadcast limit, else joins it by shuffle.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -80,11 +77,11 @@ def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> D
     frontier = spark.createDataFrame([(source,)], "user_id string")
     levels = [frontier.select("user_id", F.lit(0).alias("hops"))]
     seen = frontier
-    size = 1
+    frontier_bytes = len(source.encode("utf-8"))
     depth = 0
-    while size > 0 and (max_rounds is None or depth < max_rounds):
+    while max_rounds is None or depth < max_rounds:
         depth += 1
-        side = broadcast_if_small(frontier)
+        side = F.broadcast(frontier) if frontier_bytes <= DEFAULT_BROADCAST_LIMIT else frontier
         reached = (
             links.join(side, "user_id")
             .select(F.col("friend_id").alias("user_id"))
@@ -92,9 +89,12 @@ def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> D
             .join(seen, "user_id", "left_anti")
             .checkpoint()
         )
-        size = reached.count()
+        size, text_bytes = reached.agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("user_id")), F.lit(0))
+        ).first()
         if size == 0:
             break
+        frontier_bytes = int(text_bytes) + 24 * int(size)
         levels.append(reached.select("user_id", F.lit(depth).alias("hops")))
         seen = seen.unionByName(reached).checkpoint()
         frontier = reached
