@@ -143,3 +143,26 @@ def test_micro_batch_rewrites_only_touched_buckets(spark, data_root):
     current = {(r.row_key, r.qualifier): bytes(r.value) for r in U.read_cells(spark, root).collect()}
     assert current[("row1", "no")] == b"x" and len(current) == cells.count() + (0 if ("row1", "no") in {
         (r.row_key, r.qualifier) for r in cells.collect()} else 1)
+
+
+def test_cell_mutation_stream_resumes_after_new_files(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    cells = read_table(spark, tables, "kv_cells")
+    mutations = read_table(spark, tables, "kv_mutations")
+    staged, src, work = folder(), folder(), folder()
+    _split_table(spark, mutations, staged, 3)
+    parts = sorted(p for p in os.listdir(staged) if p.endswith(".parquet"))
+
+    def run():
+        stream = stream_table(spark, src, "kv_mutations", max_files_per_trigger=1)
+        ST.start_cell_mutations(stream, cells, f"{work}/cells", f"{work}/ck", available_now=True).awaitTermination()
+
+    for name in parts[:2]:
+        os.link(os.path.join(staged, name), os.path.join(src, name))
+    run()
+    time.sleep(1.1)
+    os.link(os.path.join(staged, parts[2]), os.path.join(src, parts[2]))
+    run()
+    epochs = sorted(d for d in os.listdir(f"{work}/cells") if d.startswith("epoch="))
+    assert len(epochs) == 4
+    assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
