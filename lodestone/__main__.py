@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="lodestone")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

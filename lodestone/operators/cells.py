@@ -38,6 +38,7 @@ ROW_LAYOUT = (
 
 
 def cells_only(cells: DataFrame) -> DataFrame:
+    """The four cell columns, in order."""
     return cells.select(*CELL_COLUMNS)
 
 
@@ -117,14 +118,17 @@ def compare(col: Column | str, op: str, operand) -> Column:
 
 
 def value_predicate(op: str, operand: bytes) -> Column:
+    """Cell predicate on the raw value, compared as unsigned bytes."""
     return compare("value", op, bytearray(operand))
 
 
 def family_predicate(op: str, name: str) -> Column:
+    """Cell predicate on the column family."""
     return compare("family", op, name)
 
 
 def qualifier_predicate(op: str, name: str) -> Column:
+    """Cell predicate on the qualifier."""
     return compare("qualifier", op, name)
 
 
@@ -163,10 +167,12 @@ def rows_where_column_or_missing(cells: DataFrame, family: str, qualifier: str,
 
 
 def row_prefix(prefix: str) -> Column:
+    """Row predicate: the row key starts with ``prefix``."""
     return F.col("row_key").startswith(prefix)
 
 
 def column_prefix(prefix: str) -> Column:
+    """Cell predicate: the qualifier starts with ``prefix``."""
     return F.col("qualifier").startswith(prefix)
 
 
@@ -265,6 +271,7 @@ def region_of(boundaries: Sequence[bytes | str]) -> Column:
 
 
 def with_region(cells: DataFrame, boundaries: Sequence[bytes | str]) -> DataFrame:
+    """Add ``region``: the key-range region of each cell for the given boundaries."""
     return cells.withColumn("region", region_of(boundaries))
 
 

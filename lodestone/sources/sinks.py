@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def delimited_line(columns: Sequence[str | Column], sep: str = "\t") -> Column:
+    """One text line from the columns, NULL written as the empty string."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
 

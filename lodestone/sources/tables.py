@@ -31,6 +31,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` is stored in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one full table version."""
     return f"{root.rstrip('/')}/version={version:012d}"
 
 
@@ -45,6 +46,7 @@ def read_latest(spark: SparkSession, root: str, below: int | None = None) -> Dat
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as table version ``version`` (a replay rewrites the same version)."""
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
@@ -78,6 +80,7 @@ def bucket_of(columns: list[str], n_buckets: int):
 
 
 def epoch_path(root: str, epoch: int) -> str:
+    """Folder of one epoch of a bucketed table."""
     return f"{root.rstrip('/')}/epoch={epoch:012d}"
 
 
@@ -110,6 +113,7 @@ def latest_buckets(spark: SparkSession, root: str, below: int | None = None) ->
 
 
 def has_epochs(spark: SparkSession, root: str) -> bool:
+    """True when the bucketed table under ``root`` has a committed epoch."""
     return bool(_committed_epochs(spark, root))
 
 
