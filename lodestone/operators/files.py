@@ -20,14 +20,25 @@ def distinct_contents(files: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(content: str = "content"):
+    return [F.sha2(F.col(content), 256).alias("digest"), F.length(F.col(content)).alias("size")]
+
+
 def duplicate_groups(files: DataFrame) -> DataFrame:
     """``(path, group_path, group_size)`` for every path whose content another path also holds.
 
-    Groups are found by one aggregation; only groups of two or more are joined back to their paths.
+    Groups are found exactly, by one aggregation on the content itself (partial per task, so a
+    content copied into many files collapses early). Paths are then joined back to their group on a
+    fixed-size fingerprint (SHA-256 digest and length) instead of the content, so file contents are
+    shuffled once, not twice.
     """
-    groups = distinct_contents(files).where(F.col("n_files") > 1)
-    return files.select("path", "content").join(groups, "content").select(
-        "path", F.col("first_path").alias("group_path"), F.col("n_files").alias("group_size")
+    groups = (
+        distinct_contents(files)
+        .where(F.col("n_files") > 1)
+        .select(*_fingerprint(), F.col("first_path").alias("group_path"), F.col("n_files").alias("group_size"))
+    )
+    return files.select("path", *_fingerprint()).join(groups, ["digest", "size"]).select(
+        "path", "group_path", "group_size"
     )
 
 
