@@ -9,6 +9,7 @@ table (only versions with a ``_SUCCESS`` marker count).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, root: str):
@@ -74,8 +75,6 @@ def snapshot_writer(root: str):
 
 def bucket_of(columns: list[str], n_buckets: int):
     """Bucket number of a row: a hash of its key columns modulo ``n_buckets``."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
@@ -117,21 +116,34 @@ def has_epochs(spark: SparkSession, root: str) -> bool:
     return bool(_committed_epochs(spark, root))
 
 
-def read_buckets(spark: SparkSession, root: str, schema: str, buckets=None, below: int | None = None) -> DataFrame:
-    """The current rows of the chosen buckets (all by default); empty when there are none."""
+def read_buckets(spark: SparkSession, root: str, schema: str, key: str, buckets=None,
+                 below: int | None = None) -> DataFrame:
+    """The current rows of the chosen buckets (all by default); empty when there are none.
+
+    ``key`` is a column that is never null in real rows; marker rows (see ``write_buckets``) are
+    dropped on it.
+    """
     chosen = latest_buckets(spark, root, below)
     if buckets is not None:
         wanted = set(buckets)
         chosen = {b: p for b, p in chosen.items() if b in wanted}
     if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*chosen.values())
+    return spark.read.schema(schema).parquet(*chosen.values()).where(F.col(key).isNotNull())
 
 
-def write_buckets(df: DataFrame, root: str, epoch: int, bucket_col: str = "bucket") -> None:
-    """Write ``df`` (with a bucket column) as epoch ``epoch``, one folder and file per bucket it holds.
+def write_buckets(df: DataFrame, root: str, epoch: int, touched: list[int], bucket_col: str = "bucket") -> None:
+    """Write ``df`` (with a bucket column) as epoch ``epoch``: new contents of the ``touched`` buckets.
 
-    Choose the bucket count so that a bucket stays around a few hundred megabytes: each touched
-    bucket is rewritten by one task.
+    Every touched bucket also gets one marker row (all columns NULL but the bucket), so a bucket
+    whose rows were all deleted still has a folder in this epoch and older epochs cannot show
+    through; readers drop the markers. Choose the bucket count so that a bucket stays around a few
+    hundred megabytes: each touched bucket is rewritten by one task.
     """
-    df.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(epoch_path(root, epoch))
+    spark = df.sparkSession
+    markers = spark.createDataFrame([(b,) for b in touched], f"{bucket_col} int")
+    for field in df.schema.fields:
+        if field.name != bucket_col:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+    rows = df.unionByName(markers.select(*df.columns))
+    rows.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(epoch_path(root, epoch))

@@ -54,11 +54,11 @@ def upsert_totals(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable
         ).withColumn("bucket", bucket_of(["phone"], n_buckets)).persist()
         try:
             touched = _touched(fresh)
-            previous = read_buckets(spark, table_root, TOTALS_SCHEMA, touched, below=epoch)
+            previous = read_buckets(spark, table_root, TOTALS_SCHEMA, "phone", touched, below=epoch)
             kept = previous.join(fresh.select("phone"), "phone", "left_anti").withColumn(
                 "bucket", bucket_of(["phone"], n_buckets)
             )
-            write_buckets(kept.unionByName(fresh), table_root, epoch)
+            write_buckets(kept.unionByName(fresh), table_root, epoch, touched)
         finally:
             fresh.unpersist()
 
@@ -67,7 +67,7 @@ def upsert_totals(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """The current per-phone totals table."""
-    return read_buckets(spark, table_root, TOTALS_SCHEMA)
+    return read_buckets(spark, table_root, TOTALS_SCHEMA, "phone")
 
 
 def latest_cell_changes(mutations: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def load_base_cells(base: DataFrame, table_root: str, n_buckets: int = DEFAULT_B
     spark = base.sparkSession
     if not has_epochs(spark, table_root):
         cells = K.cells_only(base).withColumn("bucket", bucket_of(["row_key"], n_buckets))
-        write_buckets(cells, table_root, 0)
+        write_buckets(cells, table_root, 0, list(range(n_buckets)))
 
 
 def upsert_cells(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
@@ -98,11 +98,11 @@ def upsert_cells(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[
         changed = changed.withColumn("bucket", bucket_of(["row_key"], n_buckets)).persist()
         try:
             touched = _touched(changed)
-            current = read_buckets(spark, table_root, K.CELL_SCHEMA, touched, below=epoch + 1)
+            current = read_buckets(spark, table_root, K.CELL_SCHEMA, "row_key", touched, below=epoch + 1)
             kept = current.join(changed.select(*K.CELL_KEY), list(K.CELL_KEY), "left_anti")
             puts = changed.where(F.col("op") == "put").select(*K.CELL_COLUMNS)
             merged = kept.unionByName(puts).withColumn("bucket", bucket_of(["row_key"], n_buckets))
-            write_buckets(merged, table_root, epoch + 1)
+            write_buckets(merged, table_root, epoch + 1, touched)
         finally:
             changed.unpersist()
 
@@ -111,4 +111,4 @@ def upsert_cells(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[
 
 def read_cells(spark: SparkSession, table_root: str) -> DataFrame:
     """The current cell table."""
-    return read_buckets(spark, table_root, K.CELL_SCHEMA)
+    return read_buckets(spark, table_root, K.CELL_SCHEMA, "row_key")

@@ -166,3 +166,12 @@ def test_cell_mutation_stream_resumes_after_new_files(spark, data_root):
     epochs = sorted(d for d in os.listdir(f"{work}/cells") if d.startswith("epoch="))
     assert len(epochs) == 4
     assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
+
+
+def test_deleting_every_row_of_a_bucket_stays_deleted(spark):
+    cells = spark.createDataFrame([("a", "cf1", "x", bytearray(b"1")), ("b", "cf1", "x", bytearray(b"2"))], K.CELL_SCHEMA)
+    root = os.path.join(folder(), "cells")
+    U.load_base_cells(cells, root, n_buckets=2)
+    gone = spark.createDataFrame([("a", "cf1", "x", "delete", None, 5)], K.CHANGE_SCHEMA)
+    U.upsert_cells(root, n_buckets=2)(gone, 0)
+    assert [r.row_key for r in U.read_cells(spark, root).collect()] == ["b"]
