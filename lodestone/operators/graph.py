@@ -13,92 +13,88 @@ from pyspark.sql import functions as F
 from lodestone.operators.joins import DEFAULT_BROADCAST_LIMIT
 from lodestone.session import work_dir
 
+
 def undirected(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
     """Both directions of every edge, without self loops: ``(src, dst)``."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst"))
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(user_id, component_id)``: each node with the smallest id (by bytes) of its component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(node, label)``: each node of ``links(src, dst)`` with the smallest node it is connected to.
 
-    Min-label propagation with pointer jumping. Every node also links to itself, so one join and one
-    aggregation per round give each node both its current label and the smallest label among its
-    neighbours; the node then jumps to its new label's label. Labels only decrease and stay inside
-    the component, so the fixed point is the component minimum; jumping makes the number of rounds
-    grow roughly with the logarithm of the component diameter.
+    ``links`` holds both directions of every edge. Each round, a node takes the smallest label among its
+    neighbours, offers it to the node that its own label names, and then jumps to its label's label. The
+    second step joins whole trees at once, so the number of rounds follows the logarithm of the longest
+    chain. Labels only ever decrease, so the loop ends by itself.
 
-    The link table is written once hash-partitioned by ``src``; the checkpoint keeps that
-    partitioning, so each round's join shuffles only the labels (one row per node), never the links.
+    Both joins read checkpointed tables on either side, with no aggregation in between: adaptive
+    execution can split the links of a hub, or the many nodes that share one label, over several tasks.
+    The two minima are aggregated inside each task before their shuffle.
     """
-    spark = edges.sparkSession
-    work_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = edges.select(F.col("user_id").alias("node")).unionByName(
-        edges.select(F.col("friend_id").alias("node"))
-    ).distinct()
-    self_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    links = undirected(edges).unionByName(self_links).repartition(n, "src").checkpoint()
-    labels = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                F.min("label").alias("label"),
-                F.min(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"),
-            )
-        )
-        parents = offered.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (
-            offered.join(parents, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint()
+    work_dir(links.sparkSession)
+    links = links.checkpoint()
+    labels = links.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("node")).alias("label"))
+    labels = labels.checkpoint()
+    while True:
+        seen = links.join(labels.withColumnRenamed("node", "src"), "src").select("dst", "label")
+        near = seen.groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("near"))
+        near = labels.join(near, "node").checkpoint()
+        hooked = near.groupBy(F.col("label").alias("node")).agg(F.min("near").alias("hook"))
+        moved = near.join(hooked, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "near", "hook").alias("label")
         )
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
+        moved = moved.checkpoint()
+        above = moved.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        jumped = moved.join(above, "label").select("node", "old", F.col("top").alias("label")).checkpoint()
         labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+        if jumped.where(F.col("label") < F.col("old")).isEmpty():
+            return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(user_id, component_id)``: each node with the smallest id (by bytes) of its component.
+
+    A node that only lists itself is a component of its own.
+    """
+    ends = edges.select(F.explode(F.array("user_id", "friend_id")).alias("node"))
+    nodes = ends.distinct()
+    labels = component_labels(undirected(edges))
+    return nodes.join(labels, "node", "left").select(
+        F.col("node").alias("user_id"), F.coalesce("label", "node").alias("component_id")
+    )
 
 
 def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
     """``(user_id, hops)``: fewest directed edges from ``source`` to each reachable id (source: 0).
 
-    Breadth-first search, one round per distance. Each round's frontier is checkpointed and one
-    small job returns its row count and byte size; the next round broadcasts it only while that
-    size is within the broadcast limit, else joins it by shuffle.
+    Breadth-first search, one round per distance. A round writes only the ids it reaches first; the ids
+    reached before stay in the files of their own rounds. One small job returns the new level's row count
+    and byte size; the next round broadcasts it only while that size is within the broadcast limit, else
+    joins it by shuffle.
     """
     spark = edges.sparkSession
     work_dir(spark)
     links = edges.select("user_id", "friend_id").checkpoint()
     frontier = spark.createDataFrame([(source,)], "user_id string")
-    levels = [frontier.select("user_id", F.lit(0).alias("hops"))]
-    seen = frontier
+    levels = frontier.select("user_id", F.lit(0).alias("hops"))
     frontier_bytes = len(source.encode("utf-8"))
     depth = 0
     while max_rounds is None or depth < max_rounds:
         depth += 1
         side = F.broadcast(frontier) if frontier_bytes <= DEFAULT_BROADCAST_LIMIT else frontier
-        reached = (
+        frontier = (
             links.join(side, "user_id")
             .select(F.col("friend_id").alias("user_id"))
             .distinct()
-            .join(seen, "user_id", "left_anti")
+            .join(levels.select("user_id"), "user_id", "left_anti")
             .checkpoint()
         )
-        size, text_bytes = reached.agg(
+        size, text_bytes = frontier.agg(
             F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("user_id")), F.lit(0))
         ).first()
         if size == 0:
             break
         frontier_bytes = int(text_bytes) + 24 * int(size)
-        levels.append(reached.select("user_id", F.lit(depth).alias("hops")))
-        seen = seen.unionByName(reached).checkpoint()
-        frontier = reached
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("user_id", F.col("hops").cast("int").alias("hops"))
+        levels = levels.unionByName(frontier.select("user_id", F.lit(depth).alias("hops")))
+    return levels.select("user_id", F.col("hops").cast("int").alias("hops"))
