@@ -166,7 +166,7 @@ def near_duplicate_components(documents: DataFrame, similarity: int = 75) -> Dat
     pairs = stored(met.where("doc_id != lead").select("lead", "doc_id").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("lead", "doc_id")).alias("doc_id")).distinct()
     sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles array<long>"),
+        texts.join(wanted.hint("merge"), "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles array<long>"),
         "shingles",
     )
     lead_sets = sets.select(F.col("doc_id").alias("lead"), F.col("shingles").alias("lead_shingles"))
