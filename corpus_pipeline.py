@@ -30,13 +30,13 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the smallest id."""
     kept = near_duplicate_components(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
     leaks = find_contamination(documents, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    return documents.join(leaks.hint("merge"), "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -201,6 +201,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ``kept_text`` has the kept words joined by single spaces; ``kept_sha256`` is the digest of its UTF-8.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    return texts.join(repeated_spans(documents), "doc_id", "left").mapInArrow(
+    return texts.join(repeated_spans(documents).hint("merge"), "doc_id", "left").mapInArrow(
         _kept_batches, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )

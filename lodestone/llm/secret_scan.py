@@ -135,7 +135,9 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     """``documents`` with ``secrets``: its spans ``(start, rank, end, kind)`` by start, then rule order."""
     none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
     looked_up = documents.drop("secrets").join(
-        candidates(documents.select("doc_id", "text"), rules).withColumnRenamed("kinds", "_kinds"), "doc_id", "left"
+        candidates(documents.select("doc_id", "text"), rules).withColumnRenamed("kinds", "_kinds").hint("merge"),
+        "doc_id",
+        "left",
     )
     text = F.coalesce(F.col("text"), F.lit(""))
     found = []

@@ -190,7 +190,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     )
     (
         pages.withColumn("print", F.sha2(payload, 256))
-        .join(revisits, ["page_id", "print"], "left")
+        .join(revisits.hint("merge"), ["page_id", "print"], "left")
         .select("page_id", "url", "html", "refers_to")
         .mapInArrow(_package_batches, "content binary")
         .select(F.col("content").cast("string"))
