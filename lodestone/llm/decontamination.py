@@ -137,13 +137,13 @@ def latent_space(benchmark: DataFrame, idf: np.ndarray, dimensions: int = DIMENS
             rows = pa.array(list(total[some]), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(some), rows], names=["place", "row"])
 
+        sums = [F.sum(F.col("row")[k]).alias(str(k)) for k in range(basis.shape[1])]
         summed = (
             benchmark.select("text").mapInArrow(products, "place long, row array<double>")
-            .select("place", F.posexplode("row").alias("k", "x"))
-            .groupBy("place", "k").agg(F.sum("x").alias("x")).toPandas()
+            .groupBy("place").agg(*sums).toPandas()
         )
         image = np.zeros(basis.shape)
-        image[summed["place"].to_numpy(dtype=np.int64), summed["k"].to_numpy(dtype=np.int64)] = summed["x"]
+        image[summed.pop("place").to_numpy(dtype=np.int64)] = summed.to_numpy()
         left, values, _ = np.linalg.svd(image * weight, full_matrices=False)
         basis = left[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]
     return LatentSpace(lookup, (basis * weight).astype(np.float32))
