@@ -140,10 +140,10 @@ def latent_space(benchmark: DataFrame, idf: np.ndarray, dimensions: int = DIMENS
         sums = [F.sum(F.col("row")[k]).alias(str(k)) for k in range(basis.shape[1])]
         summed = (
             benchmark.select("text").mapInArrow(products, "place long, row array<double>")
-            .groupBy("place").agg(*sums).toPandas()
+            .groupBy("place").agg(*sums).toPandas().set_index("place")
         )
         image = np.zeros(basis.shape)
-        image[summed.pop("place").to_numpy(dtype=np.int64)] = summed.to_numpy()
+        image[summed.index.to_numpy(dtype=np.int64)] = summed.to_numpy()
         left, values, _ = np.linalg.svd(image * weight, full_matrices=False)
         basis = left[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]
     return LatentSpace(lookup, (basis * weight).astype(np.float32))

@@ -190,7 +190,7 @@ def mixed_text(documents: DataFrame) -> DataFrame:
     offset = F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("start")).cast("int")
     parts = (
         documents.select("doc_id", "text")
-        .join(placed.select("doc_id", "source_no", "start"), "doc_id")
+        .join(placed.where("size > 0").select("doc_id", "source_no", "start"), "doc_id")
         .join(pieces, ["source_no", "start"])
         .select("source_no", "block", "start", F.slice(words, offset + 1, F.col("words").cast("int")).alias("words"))
         .groupBy("source_no", "block")

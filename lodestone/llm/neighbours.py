@@ -54,7 +54,7 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
     found = [np.array(r.vector) for r in rows]
     lengths = [len(v) for v in found]
     size = max(set(lengths), key=lambda n: (lengths.count(n), n), default=0)
-    kept = np.array([v for v in found if len(v) == size]).reshape(-1, size)
+    kept = np.array([v for v in found if len(v) == size]).reshape(-1, max(1, size))
     return kept / np.linalg.norm(kept, axis=1, keepdims=True) if len(kept) else kept
 
 
