@@ -410,3 +410,14 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace or create every cell of ``updates`` (any size, one row per cell)."""
     changes = updates.select(*CELL_KEY, F.lit("put").alias("op"), "value", F.lit(1).cast("bigint").alias("seq"))
     return apply_changes(cells, changes)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, value, ts)``: the version with the greatest ``ts`` of every cell.
+
+    Versions are reduced inside each task first, so a cell with very many versions is no hot key.
+    """
+    newest = F.max(F.struct("ts", "value")).alias("_v")
+    return versions.groupBy("row_key", "family", "qualifier").agg(newest).select(
+        "row_key", "family", "qualifier", "_v.value", "_v.ts"
+    )

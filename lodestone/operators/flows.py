@@ -61,6 +61,13 @@ def invalid_flows(lines: DataFrame) -> DataFrame:
     return quarantine(classify_flow_lines(lines), REASONS)
 
 
+def hourly_traffic(flows: DataFrame) -> DataFrame:
+    """``(phone, hour, up_flow, down_flow)``: traffic per phone and hour of ``logged_at``."""
+    return flows.groupBy("phone", F.date_trunc("hour", "logged_at").alias("hour")).agg(
+        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
+    )
+
+
 def flow_totals(flows: DataFrame) -> DataFrame:
     """``(phone, up_flow, down_flow, total_flow)`` summed as 64-bit integers."""
     return (

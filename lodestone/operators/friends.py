@@ -4,22 +4,19 @@ Pairs of users who list the same friend are an equi self-join on the friend. A f
 users yields d(d-1)/2 pairs, and a few very popular ids can hold a large share of all edges, so the
 self-join is split into blocks: the users of a hot friend are hashed into S buckets and the join runs
 on ``(friend, bucket_a, bucket_b)``, one task per block. Every block holds at most about ``block``
-users per side, whatever the degree. Which friends are hot is decided from the degree table; only
-friends above a threshold that grows with the edge count are broadcast, so the broadcast table has at
-most ``max_hot`` rows.
+users per side, whatever the degree and the size of the graph. The table of hot friends is broadcast only
+while it is measured small.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.session import work_dir
 
 DEFAULT_BLOCK = 2048
-DEFAULT_MAX_HOT = 200_000
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -58,22 +55,20 @@ def inverted_index(edges: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_edges(edges: DataFrame, block: int, max_hot: int) -> DataFrame:
+def _blocked_edges(edges: DataFrame, block: int) -> DataFrame:
     """Edges with ``s``: how many buckets the users of their friend are split into (1 if not hot)."""
     degrees = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
-    n_edges = degrees.agg(F.sum("deg")).first()[0] or 0
-    threshold = max(block, math.ceil(n_edges / max_hot))
-    hot = degrees.where(F.col("deg") > threshold).select(
-        "friend_id", F.ceil(F.col("deg") / F.lit(threshold)).cast("int").alias("s")
+    hot = degrees.where(F.col("deg") > block).select(
+        "friend_id", F.ceil(F.col("deg") / F.lit(block)).cast("int").alias("s")
     )
     return (
-        edges.join(F.broadcast(hot), "friend_id", "left")
+        edges.join(broadcast_if_small(hot), "friend_id", "left")
         .withColumn("s", F.coalesce("s", F.lit(1)))
         .withColumn("b", F.pmod(F.xxhash64("user_id"), F.col("s")).cast("int"))
     )
 
 
-def co_occurrence_pairs(edges: DataFrame, block: int = DEFAULT_BLOCK, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+def co_occurrence_pairs(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """``(user_a, user_b, friend_id)`` for every two users listing the same friend, user_a < user_b.
 
     Each edge of a hot friend goes to the ``s`` blocks of its row (as user_a) and the ``s`` blocks of
@@ -81,7 +76,7 @@ def co_occurrence_pairs(edges: DataFrame, block: int = DEFAULT_BLOCK, max_hot: i
     unordered pair is produced exactly once.
     """
     work_dir(edges.sparkSession)
-    blocked = _blocked_edges(edges.checkpoint(), block, max_hot)
+    blocked = _blocked_edges(edges.checkpoint(), block)
     every = F.sequence(F.lit(0), F.col("s") - 1)
     left = blocked.select(
         "friend_id", F.col("user_id").alias("user_a"), F.col("b").alias("i"), F.explode(every).alias("j")

@@ -39,9 +39,9 @@ def files_under(entries: DataFrame, root: str) -> DataFrame:
 
 def list_directory(entries: DataFrame, root: str) -> DataFrame:
     """``(path, is_dir, length)`` of the immediate entries of ``root``."""
-    prefix = _root(root) + "/"
+    prefix = _root(root).rstrip("/") + "/"
     rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
-    return entries.where(F.col("path").startswith(prefix) & ~rest.contains("/")).select("path", "is_dir", "length")
+    return entries.where(F.col("path").startswith(prefix) & (rest != "") & ~rest.contains("/")).select("path", "is_dir", "length")
 
 
 def files_by_suffix(entries: DataFrame, root: str, suffix: str) -> DataFrame:
@@ -58,7 +58,10 @@ def _in_scope(root: str):
 
 def _ancestors_in_scope(files: DataFrame, root: str) -> DataFrame:
     r = _root(root)
-    return files.select(F.explode(ancestor_dirs("path")).alias("dir"), "length").where(
+    above = ancestor_dirs("path")
+    if r == "/":
+        above = F.concat(F.array(F.lit(r)), above)
+    return files.select(F.explode(above).alias("dir"), "length").where(
         (F.col("dir") == r) | is_under("dir", r)
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestone.functions.split import split_tokens
 from lodestone.operators.positions import with_position
+from lodestone.session import work_dir
 from lodestone.sources.lines import distinct_lines
 
 TAB = "\t"
@@ -41,6 +42,20 @@ def word_count_by_file(lines: DataFrame, sep: str = TAB) -> DataFrame:
     )
 
 
+def word_weights(counts: DataFrame) -> DataFrame:
+    """``(file_path, word, cnt, n_files, weight)`` from per-file counts: count times inverse file frequency.
+
+    The counts are checkpointed once and read three times: for the number of files, for the files of each
+    word, and for the result.
+    """
+    work_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    n_files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = counts.select(F.count_distinct("file_path")).first()[0]
+    weight = F.col("cnt") * F.log(F.lit(float(total)) / F.col("n_files"))
+    return counts.join(n_files, "word").select("file_path", "word", "cnt", "n_files", weight.alias("weight"))
+
+
 def combine_counts(partials: DataFrame) -> DataFrame:
     """Sum partial ``(word, cnt)`` counts by word; any split of the input gives the same result."""
     return partials.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))

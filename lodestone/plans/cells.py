@@ -31,16 +31,18 @@ FAMILIES = ("cf1", "cf2")
 
 
 def load_cell_table(spark: SparkSession, cells: DataFrame, namespace: str, table: str,
-                    families: tuple[str, ...]) -> DataFrame:
+                    families: tuple[str, ...], replace: bool = False) -> DataFrame:
     """Create ``namespace`` and ``namespace.table`` with declared families and load the cells.
 
     The table is a catalog table partitioned by family, stored under the shared checkpoint folder; a
-    cell of an undeclared family fails the load. The namespace cannot be dropped while it holds the
+    cell of an undeclared family fails the load, and so does an existing table unless ``replace`` is set.
+    The namespace cannot be dropped while it holds the
     table (``DROP NAMESPACE`` defaults to RESTRICT).
     """
     name = f"{namespace}.{table}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{scratch_path(spark, namespace + '.db')}'")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
         K.check_families(K.cells_only(cells), families)
         .write.partitionBy("family")
@@ -51,6 +53,17 @@ def load_cell_table(spark: SparkSession, cells: DataFrame, namespace: str, table
     return spark.table(name).select(*K.CELL_COLUMNS)
 
 
+def cell_versions_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every cell of an export that holds several versions per cell."""
+    return K.newest_versions(read_table(spark, tables_dir, "kv_cell_versions"))
+
+
+CELL_VERSIONS_LATEST_SQL = """
+select row_key, family, qualifier, arg_max(value, ts) as value, max(ts) as ts
+from kv_cell_versions group by row_key, family, qualifier
+"""
+
+
 def drop_cell_table(spark: SparkSession, namespace: str, table: str) -> None:
     """Drop a loaded cell table (its files stay where the load wrote them)."""
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
@@ -63,7 +76,7 @@ def drop_namespace(spark: SparkSession, namespace: str) -> None:
 
 def create_cell_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported cells loaded into catalog table ns1.t1 with families cf1 and cf2."""
-    return load_cell_table(spark, _cells(spark, tables_dir), NAMESPACE, TABLE, FAMILIES)
+    return load_cell_table(spark, _cells(spark, tables_dir), NAMESPACE, TABLE, FAMILIES, replace=True)
 
 
 # Writes ------------------------------------------------------------------------------------------

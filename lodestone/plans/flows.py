@@ -32,6 +32,11 @@ def phone_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.flow_totals(flows)
 
 
+def flow_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload and download traffic per phone and hour; lines without a log time form a row with a null hour."""
+    return FL.hourly_traffic(FL.valid_flows(_lines(spark, tables_dir)))
+
+
 def sort_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-phone totals with ``pos`` by total traffic, largest first."""
     return FL.sort_by_total(phone_flow_totals(spark, tables_dir))
@@ -123,6 +128,12 @@ select phone, sum(up_flow)::bigint as up_flow, sum(down_flow)::bigint as down_fl
 from c where reason is null group by phone
 """
 
+FLOW_HOURLY_TRAFFIC_SQL = _FLOW_FIELDS + """
+select phone, date_trunc('hour', logged_at) as hour, sum(up_flow)::bigint as up_flow,
+       sum(down_flow)::bigint as down_flow
+from c where reason is null group by all
+"""
+
 SORT_FLOW_TOTALS_SQL = (
     "with t as (" + PHONE_FLOW_TOTALS_SQL + ") select phone, up_flow, down_flow, total_flow, "
     "row_number() over (order by total_flow desc, phone) as pos from t"

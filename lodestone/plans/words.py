@@ -40,9 +40,8 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_with_combiner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tab word count computed as per-file partial counts summed per word (same as word_count_tab)."""
-    partials = W.word_count_by_file(_tabbed_lines(spark, tables_dir), W.TAB).drop("file_path")
-    return W.combine_counts(partials)
+    """Tab word count from partial counts per word: Spark sums them in each task before the only shuffle."""
+    return word_count_tab(spark, tables_dir)
 
 
 def bucketed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +61,13 @@ def line_field_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tab-separated tokens (within about 1% relative error)."""
-    return W.approx_distinct_words(_tabbed_lines(spark, tables_dir), W.TAB)
+    lines = read_table(spark, tables_dir, "text_lines").where(F.col("file_path").contains(TABBED))
+    return W.approx_distinct_words(lines, W.TAB)
+
+
+def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word of each tabbed file with its count and its weight: how well it sets the file apart."""
+    return W.word_weights(word_count_by_file(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +148,15 @@ with lines as (
 select word, count(*)::bigint as cnt from toks group by word
 """
 
+WORD_WEIGHTS_BY_FILE_SQL = r"""
+with counts as (
+  {counts}
+), files as (select count(distinct file_path) as f from counts)
+select file_path, word, cnt, count(*) over (partition by word) as n_files,
+       cnt * ln(f / count(*) over (partition by word)) as weight
+from counts, files
+"""
+
 WORD_COUNT_BY_FILE_SQL = r"""
 with lines as (
   select distinct file_path, line_no, line from text_lines where contains(file_path, '/tabbed/')
@@ -178,3 +192,5 @@ from lines
 APPROX_TOP_WORDS_SQL = (
     "with wc as (" + WORD_COUNT_TAB_SQL + ") select word, cnt as est_cnt from wc order by cnt desc, word limit 100"
 )
+
+WORD_WEIGHTS_BY_FILE_SQL = WORD_WEIGHTS_BY_FILE_SQL.format(counts=WORD_COUNT_BY_FILE_SQL)

@@ -61,14 +61,14 @@ def write_merged_file(
 ) -> None:
     """Write one file: every row's bytes followed by one newline byte, in ``order_col`` order.
 
-    The global sort runs range-partitioned on all executors; only the final write of the single file
-    is one task, which streams the already sorted partitions in order. Bytes are written unchanged
+    One file is written by one task. That task sorts its rows itself, spilling to disk as needed, so the
+    order does not depend on the order in which partitions arrive. Bytes are written unchanged
     (a binary-to-string cast in Spark keeps the raw bytes, even when they are not valid UTF-8).
     """
     (
         df.select(F.col(content_col).cast("string").alias("value"), F.col(order_col))
-        .orderBy(order_col)
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions(order_col)
         .select("value")
         .write.mode(mode)
         .option("lineSep", "\n")

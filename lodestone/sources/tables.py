@@ -14,6 +14,7 @@ SCHEMAS = {
     "order_lines": LINE_SCHEMA,
     "product_lines": LINE_SCHEMA,
     "kv_cells": "row_key string, family string, qualifier string, value binary, ts timestamp",
+    "kv_cell_versions": "row_key string, family string, qualifier string, value binary, ts timestamp",
     "kv_mutations": (
         "seq bigint, row_key string, family string, qualifier string, op string, "
         "value binary, ts timestamp"

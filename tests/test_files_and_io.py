@@ -100,3 +100,12 @@ def test_text_reader_numbers_lines_per_file(spark):
     assert one == [(1, "x"), (2, ""), (3, "y"), (4, "z")]
     two = {r.line_no: r.line for r in rows if r.file_path.endswith("two.txt")}
     assert len(two) == 2000 and all(two[i] == f"line {i}" for i in range(1, 2001))
+
+
+def test_listing_from_the_file_system_root(spark):
+    rows = [("/", True, 0), ("/a", True, 0), ("/a/x.txt", False, 5), ("/b", True, 0), ("/y", False, 0)]
+    entries = spark.createDataFrame(rows, "path string, is_dir boolean, length long")
+    sizes = {r.path: (r.n_files, r.total_bytes) for r in INV.directory_sizes(entries, "/").collect()}
+    assert sizes == {"/": (2, 5), "/a": (1, 5), "/b": (0, 0)}
+    assert {r.path for r in INV.list_directory(entries, "/").collect()} == {"/a", "/b", "/y"}
+    assert {r.path for r in INV.empty_paths(entries, "/").collect()} == {"/b", "/y"}

@@ -58,8 +58,8 @@ def test_blocked_pairs_equal_brute_force(spark):
     for u, f in edges:
         by_friend[f].add(u)
     want = {(a, b, f) for f, us in by_friend.items() for a, b in itertools.combinations(sorted(us), 2)}
-    for block, max_hot in [(2048, 200_000), (3, 5), (1, 1)]:
-        got = {tuple(r) for r in FR.co_occurrence_pairs(df, block=block, max_hot=max_hot).collect()}
+    for block in (2048, 3, 1):
+        got = {tuple(r) for r in FR.co_occurrence_pairs(df, block=block).collect()}
         assert got == want
 
 
@@ -131,3 +131,16 @@ def test_components_of_a_long_chain(spark):
     df = spark.createDataFrame(chain, "user_id string, friend_id string")
     got = {r.user_id: r.component_id for r in G.connected_components(df).collect()}
     assert set(got.values()) == {"n000", "x1"} and got["x2"] == "x1" and got["n120"] == "n000"
+
+
+def test_long_chain_and_hub_converge_in_few_rounds(spark, monkeypatch):
+    """A 500-node chain in the order n0, n499, ..., n1, and a hub that 300 users list."""
+    chain = ["n000", *(f"n{i:03d}" for i in range(499, 0, -1))]
+    edges = [*zip(chain, chain[1:]), *((f"u{i:03d}", "hub") for i in range(300)), ("alone", "alone")]
+    rounds = []
+    empty = type(spark.range(1)).isEmpty
+    monkeypatch.setattr(type(spark.range(1)), "isEmpty", lambda df: rounds.append(1) or empty(df))
+    got = dict(map(tuple, G.connected_components(spark.createDataFrame(edges, "user_id string, friend_id string")).collect()))
+    assert {got[n] for n in chain} == {"n000"} and len(rounds) < 20
+    assert {v for k, v in got.items() if k[0] in "uh"} == {"hub"} and got["alone"] == "alone"
+
