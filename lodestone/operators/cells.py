@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.binary import bytes_to_int
@@ -421,3 +421,40 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("row_key", "family", "qualifier").agg(newest).select(
         "row_key", "family", "qualifier", "_v.value", "_v.ts"
     )
+
+
+#: Width of the stretches of ``seq`` in which a cell's changes are put in order.
+HISTORY_STRETCH = 1_000_000
+
+
+def history(cells: DataFrame, changes: DataFrame, stretch: int = HISTORY_STRETCH) -> DataFrame:
+    """Every value each cell was given, with the change that gave it and the change that ended it.
+
+    ``from_seq`` is null for the value of ``cells``; ``to_seq`` and ``valid_to`` are null for current values.
+    A cell's changes are ordered within stretches of ``seq``, so a cell that changes all the time fills no
+    task; the last change of a stretch finds its successor in a table with one row per cell and stretch.
+    """
+    start = cells.select(
+        *CELL_KEY, F.lit(None).cast("long").alias("seq"), F.lit("put").alias("op"), "value", "ts"
+    )
+    log = start.unionByName(changes.select(*CELL_KEY, "seq", "op", "value", "ts").distinct())
+    log = log.withColumn("stretch", F.floor(F.col("seq") / stretch))
+    mark = F.struct("seq", "ts")
+    inside = Window.partitionBy(*CELL_KEY, "stretch").orderBy("seq")
+    along = Window.partitionBy(*CELL_KEY).orderBy(F.col("stretch").asc_nulls_first())
+    later = (
+        log.groupBy(*CELL_KEY, "stretch")
+        .agg(F.min(mark).alias("first"))
+        .select(*CELL_KEY, F.col("stretch").alias("of"), F.lead("first").over(along).alias("after"))
+    )
+    log = log.withColumn("next", F.lead(mark).over(inside)).alias("log")
+    same = [F.col(f"log.{c}") == F.col(f"later.{c}") for c in CELL_KEY]
+    ended = F.coalesce("next", "after")
+    return (
+        log.join(later.alias("later"), [*same, F.col("stretch").eqNullSafe(F.col("of"))])
+        .where("op = 'put'")
+        .select(
+            *[f"log.{c}" for c in CELL_KEY], F.col("seq").alias("from_seq"), ended["seq"].alias("to_seq"),
+            "value", F.col("ts").alias("valid_from"), ended["ts"].alias("valid_to"),
+        )
+    )

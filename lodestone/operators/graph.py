@@ -98,3 +98,38 @@ def hops_from(edges: DataFrame, source: str, max_rounds: int | None = None) -> D
         frontier_bytes = int(text_bytes) + 24 * int(size)
         levels = levels.unionByName(frontier.select("user_id", F.lit(depth).alias("hops")))
     return levels.select("user_id", F.col("hops").cast("int").alias("hops"))
+
+
+#: Share of a node's score that its links pass on.
+DAMPING = 0.85
+
+
+def page_rank(edges: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+    """``(user_id, score)``: how likely a walk along distinct ``edges(user_id, friend_id)`` is at each node.
+
+    At every step the walk follows a link with probability ``DAMPING``, else it starts again anywhere; from a
+    node without links it always does. Rounds go on until no score changes by more than the share
+    ``tolerance``. Scores that flow to one popular node are summed inside each task first.
+    """
+    work_dir(edges.sparkSession)
+    edges = edges.select("user_id", "friend_id").checkpoint()
+    ends = edges.select(F.col("user_id").alias("node"), F.lit(1).alias("link")).unionByName(
+        edges.select(F.col("friend_id").alias("node"), F.lit(0).alias("link"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("link").alias("links")).checkpoint()
+    n = nodes.count()
+    scores = nodes.withColumn("score", F.lit(1.0 / max(1, n)))
+    stuck = F.coalesce(F.sum(F.when(F.col("links") == 0, F.col("score"))), F.lit(0.0))
+    idle, change = scores.agg(stuck).first()[0], 1.0 if n else 0.0
+    while change > tolerance:
+        given = scores.where("links > 0").select(F.col("node").alias("user_id"), (F.col("score") / F.col("links")).alias("part"))
+        taken = edges.join(given, "user_id").groupBy(F.col("friend_id").alias("node")).agg(F.sum("part").alias("taken"))
+        score = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.coalesce("taken", F.lit(0.0))
+        scores = (
+            scores.withColumnRenamed("score", "old").join(taken, "node", "left")
+            .select("node", "links", "old", score.alias("score"))
+            .checkpoint()
+        )
+        idle, change = scores.agg(stuck, F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()
+        scores = scores.drop("old")
+    return scores.select(F.col("node").alias("user_id"), "score")

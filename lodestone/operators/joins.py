@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestone.session import work_dir
+
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 
@@ -24,7 +26,13 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its measured size is within ``limit_bytes``, else ``df`` unchanged."""
+    """``df`` for a join, with a broadcast hint when its measured size is within ``limit_bytes``.
+
+    The rows are checkpointed first, so measuring and joining them computes them once. In a shuffle join the
+    checkpointed side has no aggregation of its own, which lets adaptive execution split hot keys.
+    """
+    work_dir(df.sparkSession)
+    df = df.checkpoint()
     if measured_bytes(df) <= limit_bytes:
         return F.broadcast(df)
     return df

@@ -64,6 +64,24 @@ from kv_cell_versions group by row_key, family, qualifier
 """
 
 
+def cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value each cell held from when to when, from the table and its change log."""
+    return K.history(_cells(spark, tables_dir), read_table(spark, tables_dir, "kv_mutations"))
+
+
+CELL_HISTORY_SQL = """
+with log as (
+  select row_key, family, qualifier, null::bigint as seq, 'put' as op, value, ts from kv_cells
+  union all
+  select distinct row_key, family, qualifier, seq, op, value, ts from kv_mutations
+), steps as (
+  select *, lead(seq) over w as to_seq, lead(ts) over w as valid_to from log
+  window w as (partition by row_key, family, qualifier order by seq nulls first)
+)
+select row_key, family, qualifier, seq as from_seq, to_seq, value, ts as valid_from, valid_to from steps where op = 'put'
+"""
+
+
 def drop_cell_table(spark: SparkSession, namespace: str, table: str) -> None:
     """Drop a loaded cell table (its files stay where the load wrote them)."""
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")

@@ -65,6 +65,11 @@ def friend_hops_from_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.hops_from(parse_friend_lists(spark, tables_dir), HOPS_SOURCE)
 
 
+def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's influence: being listed by influential users who list few others counts most."""
+    return G.page_rank(parse_friend_lists(spark, tables_dir))
+
+
 def write_friend_edges(spark: SparkSession, tables_dir: str, edges_dir: str, quarantine_dir: str) -> None:
     """Edges as a Parquet table; lines without ':' to a quarantine table."""
     lines = _lines(spark, tables_dir)

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.operators.joins import broadcast_if_small
-from lodestone.session import work_dir
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +57,7 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None,
     in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    work_dir(spark)
-    offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(in_file), F.lit(0))).checkpoint()
+    offsets = splits.withColumn("before", F.coalesce(F.sum("n").over(in_file), F.lit(0)))
     return raw.join(broadcast_if_small(offsets), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
@@ -88,16 +86,12 @@ def valid_once(classified: DataFrame, columns: Sequence[str], reasons: Sequence[
     )
 
 
-def quarantine(classified: DataFrame, reasons: Sequence[str]) -> DataFrame:
+def quarantine(classified: DataFrame) -> DataFrame:
     """``(file_path, line_no, line, reason)`` of the lines with a reason, one row per line.
 
-    Only failing lines carry their text into the de-duplication shuffle.
+    Each line is parsed once and gives zero or one row, so valid lines never reach the shuffle.
     """
-    code = reason_code(reasons)
-    return (
-        classified.select("file_path", "line_no", F.when(code > 0, F.col("line")).alias("line"), code.alias("_code"))
-        .groupBy("file_path", "line_no", "line")
-        .agg(F.max("_code").alias("_code"))
-        .where(F.col("_code") > 0)
-        .select("file_path", "line_no", "line", F.element_at(F.array(*[F.lit(r) for r in reasons]), F.col("_code")).alias("reason"))
+    failed = F.when(
+        F.col("reason").isNotNull(), F.array(F.struct("file_path", "line_no", "line", "reason"))
     )
+    return classified.select(F.explode(failed).alias("_l")).select("_l.*").distinct()

@@ -28,6 +28,10 @@ SCHEMAS = {
         "topic string, partition int, offset bigint, key binary, value binary, "
         "timestamp timestamp"
     ),
+    "topic_arrivals": (
+        "topic string, partition bigint, offset bigint, key binary, value binary, "
+        "timestamp timestamp, arrived_at timestamp"
+    ),
 }
 
 

@@ -8,9 +8,14 @@ table (only versions with a ``_SUCCESS`` marker count).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Micro-batches whose changes share one version of an upserted table.
+BATCHES_PER_VERSION = 100
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -64,86 +69,39 @@ def snapshot_writer(root: str):
     return write
 
 
-# Bucketed epochs --------------------------------------------------------------------------------
-#
-# An upserted table lives under a root as ``epoch=<n>/bucket=<b>/`` folders. Rows are hash-bucketed
-# by their key; epoch ``n`` holds new full contents for just the buckets it touched, so a micro-batch
-# rewrites only those buckets, never the whole table. The current table is, for every bucket, its
-# folder in the newest committed epoch (an epoch commits with Spark's ``_SUCCESS`` marker). A replayed
-# micro-batch rewrites its own epoch with the same content.
-
+def newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every ``key``, the row of its newest micro-batch."""
+    rest = [c for c in changes.columns if c not in (*key, "batch")]
+    newest = F.max_by(F.struct(*rest), "batch").alias("_row")
+    return changes.groupBy(*key).agg(newest, F.max("batch").alias("batch")).select(
+        *key, *[F.col(f"_row.{c}").alias(c) for c in rest], "batch"
+    )
 
-def bucket_of(columns: list[str], n_buckets: int):
-    """Bucket number of a row: a hash of its key columns modulo ``n_buckets``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
+def upsert_writer(root: str, key: Sequence[str], batches_per_version: int = BATCHES_PER_VERSION):
+    """foreachBatch function that appends a micro-batch's changed rows to the table under ``root``.
 
-def epoch_path(root: str, epoch: int) -> str:
-    """Folder of one epoch of a bucketed table."""
-    return f"{root.rstrip('/')}/epoch={epoch:012d}"
-
-
-def _committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, object]]:
-    path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append((int(name.split("=", 1)[1]), status.getPath()))
-    return sorted(found, key=lambda e: e[0])
-
-
-def latest_buckets(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """For every bucket, the folder of its newest committed epoch (optionally below ``below``)."""
-    _, fs = _fs(spark, root)
-    latest: dict[int, str] = {}
-    for epoch, path in _committed_epochs(spark, root):
-        if below is not None and epoch >= below:
-            continue
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("bucket="):
-                latest[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return latest
-
+    A micro-batch writes only its own rows, marked with its number; readers take the newest row of every key.
+    Writing a batch a second time adds equal rows, which changes nothing. Every ``batches_per_version``
+    micro-batches a new version starts with the newest rows of the one before, so a reader lists the files of
+    a bounded number of batches. Keep that number as it is for the life of a table.
+    """
 
-def has_epochs(spark: SparkSession, root: str) -> bool:
-    """True when the bucketed table under ``root`` has a committed epoch."""
-    return bool(_committed_epochs(spark, root))
+    def write(changed: DataFrame, batch: int) -> None:
+        version, place = divmod(batch, batches_per_version)
+        rows = changed.withColumn("batch", F.lit(batch).cast("long"))
+        if version and not place:
+            earlier = changed.sparkSession.read.schema(rows.schema).parquet(version_path(root, version - 1))
+            rows = rows.unionByName(newest_rows(earlier, key))
+        rows.write.mode("append").parquet(version_path(root, version))
 
+    return write
 
-def read_buckets(spark: SparkSession, root: str, schema: str, key: str, buckets=None,
-                 below: int | None = None) -> DataFrame:
-    """The current rows of the chosen buckets (all by default); empty when there are none.
 
-    ``key`` is a column that is never null in real rows; marker rows (see ``write_buckets``) are
-    dropped on it.
-    """
-    chosen = latest_buckets(spark, root, below)
-    if buckets is not None:
-        wanted = set(buckets)
-        chosen = {b: p for b, p in chosen.items() if b in wanted}
-    if not chosen:
+def read_upserted(spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> DataFrame:
+    """The current rows of a table written by ``upsert_writer``; empty before its first micro-batch."""
+    versions = committed_versions(spark, root)
+    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*chosen.values()).where(F.col(key).isNotNull())
-
-
-def write_buckets(df: DataFrame, root: str, epoch: int, touched: list[int], bucket_col: str = "bucket") -> None:
-    """Write ``df`` (with a bucket column) as epoch ``epoch``: new contents of the ``touched`` buckets.
-
-    Every touched bucket also gets one marker row (all columns NULL but the bucket), so a bucket
-    whose rows were all deleted still has a folder in this epoch and older epochs cannot show
-    through; readers drop the markers. Choose the bucket count so that a bucket stays around a few
-    hundred megabytes: each touched bucket is rewritten by one task.
-    """
-    spark = df.sparkSession
-    markers = spark.createDataFrame([(b,) for b in touched], f"{bucket_col} int")
-    for field in df.schema.fields:
-        if field.name != bucket_col:
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-    rows = df.unionByName(markers.select(*df.columns))
-    rows.repartition(bucket_col).write.mode("overwrite").partitionBy(bucket_col).parquet(epoch_path(root, epoch))
+    changes = spark.read.schema(f"{schema}, batch long").parquet(version_path(root, versions[-1]))
+    return newest_rows(changes, key).drop("batch")

@@ -1,24 +1,27 @@
-"""Micro-batch upserts into bucketed tables: per-phone traffic totals and cell mutations.
+"""Tables kept current by a stream: phone traffic totals, cells, and the sessions of sending devices.
 
-The running aggregate lives in the stream's state store (output mode 'update' hands each micro-batch
-only the keys it changed); the batch function rewrites just the hash buckets holding those keys, as a
-new epoch of the table (see ``streaming.sinks``), so the cost of a micro-batch follows the size of
-its changes, not of the table. A line or record seen in an earlier batch is recognised by the
-stream's de-duplication state, so it never counts twice, even across restarts.
+The running aggregate lives in the stream's state; output mode 'update' hands each micro-batch only the keys
+it changed, and ``sinks.upsert_writer`` appends just those. A line or record seen in an earlier batch is
+recognised by the stream's de-duplication state, so it never counts twice, even across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.operators import cells as K
 from lodestone.operators.flows import classify_flow_lines
-from lodestone.streaming.sinks import bucket_of, has_epochs, read_buckets, write_buckets
+from lodestone.streaming.sinks import committed_versions, read_upserted, version_path
+from lodestone.streaming.words import RECORD_ID
+
+TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint"
+CHANGES_SCHEMA = "row_key string, family string, qualifier string, op string, value binary"
+ACTIVITY_KEY = ("key", "slot")
+ACTIVITY_SCHEMA = "key binary, slot timestamp, first timestamp, last timestamp, n_records bigint"
 
-TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
+#: Longest pause inside a session.
+SESSION_GAP = "30 minutes"
 
 
 def changed_flow_totals(lines: DataFrame) -> DataFrame:
@@ -32,83 +35,66 @@ def changed_flow_totals(lines: DataFrame) -> DataFrame:
     return valid.groupBy("phone").agg(F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"))
 
 
-DEFAULT_BUCKETS = 64
-
-
-def _touched(changed: DataFrame) -> list[int]:
-    """Bucket numbers present in a micro-batch (at most the bucket count).
-
-    The batch is persisted by the caller: re-running a micro-batch's stateful plan for every use
-    would repeat its work.
-    """
-    return [r[0] for r in changed.select("bucket").distinct().collect()]
-
-
-def upsert_totals(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing the changed phones' totals, bucket by bucket."""
-
-    def apply(changed: DataFrame, epoch: int) -> None:
-        spark = changed.sparkSession
-        fresh = changed.select(
-            "phone", "up_flow", "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow")
-        ).withColumn("bucket", bucket_of(["phone"], n_buckets)).persist()
-        try:
-            touched = _touched(fresh)
-            previous = read_buckets(spark, table_root, TOTALS_SCHEMA, "phone", touched, below=epoch)
-            kept = previous.join(fresh.select("phone"), "phone", "left_anti").withColumn(
-                "bucket", bucket_of(["phone"], n_buckets)
-            )
-            write_buckets(kept.unionByName(fresh), table_root, epoch, touched)
-        finally:
-            fresh.unpersist()
-
-    return apply
+def rejected_flow_lines(lines: DataFrame) -> DataFrame:
+    """Streaming ``(file_path, line_no, line, reason)`` of invalid lines, each once."""
+    rejected = classify_flow_lines(lines).where("reason IS NOT NULL")
+    return rejected.select("file_path", "line_no", "line", "reason").dropDuplicates(["file_path", "line_no"])
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """The current per-phone totals table."""
-    return read_buckets(spark, table_root, TOTALS_SCHEMA, "phone")
+    totals = read_upserted(spark, table_root, TOTALS_SCHEMA, ["phone"])
+    return totals.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
 
 
 def latest_cell_changes(mutations: DataFrame) -> DataFrame:
     """Streaming winner per cell: the mutation with the highest seq so far (output mode 'update')."""
-    return mutations.groupBy(*K.CELL_KEY).agg(
-        F.max_by(F.struct("op", "value"), "seq").alias("_w"), F.max("seq").alias("seq")
-    ).select(*K.CELL_KEY, F.col("_w.op").alias("op"), F.col("_w.value").alias("value"), "seq")
+    return K.latest_changes(mutations)
 
 
-def load_base_cells(base: DataFrame, table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the starting cell table as epoch 0, bucketed by row key (once, before the stream)."""
-    spark = base.sparkSession
-    if not has_epochs(spark, table_root):
-        cells = K.cells_only(base).withColumn("bucket", bucket_of(["row_key"], n_buckets))
-        write_buckets(cells, table_root, 0, list(range(n_buckets)))
+def load_base_cells(base: DataFrame, table_root: str) -> None:
+    """Write the starting cell table, older than any micro-batch (once, before the stream)."""
+    if not committed_versions(base.sparkSession, table_root):
+        puts = base.select(*K.CELL_KEY, F.lit("put").alias("op"), "value", F.lit(-1).cast("long").alias("batch"))
+        puts.write.mode("append").parquet(version_path(table_root, 0))
 
 
-def upsert_cells(table_root: str, n_buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function applying each batch's winning mutations to the touched buckets.
+def read_cells(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current cell table: cells whose newest change is not a delete."""
+    changes = read_upserted(spark, table_root, CHANGES_SCHEMA, K.CELL_KEY)
+    return changes.where(F.col("op") == "put").select(*K.CELL_COLUMNS)
 
-    Micro-batch ``n`` writes epoch ``n + 1`` (epoch 0 is the starting table). A mutation that arrives
-    after one with a higher seq for the same cell leaves the stream's winner unchanged, so it has no
-    effect. All cells of a row share a bucket.
-    """
 
-    def apply(changed: DataFrame, epoch: int) -> None:
-        spark: SparkSession = changed.sparkSession
-        changed = changed.withColumn("bucket", bucket_of(["row_key"], n_buckets)).persist()
-        try:
-            touched = _touched(changed)
-            current = read_buckets(spark, table_root, K.CELL_SCHEMA, "row_key", touched, below=epoch + 1)
-            kept = current.join(changed.select(*K.CELL_KEY), list(K.CELL_KEY), "left_anti")
-            puts = changed.where(F.col("op") == "put").select(*K.CELL_COLUMNS)
-            merged = kept.unionByName(puts).withColumn("bucket", bucket_of(["row_key"], n_buckets))
-            write_buckets(merged, table_root, epoch + 1, touched)
-        finally:
-            changed.unpersist()
+def device_activity(messages: DataFrame) -> DataFrame:
+    """Streaming first and last record and record count per device and half hour (output mode 'update').
 
-    return apply
+    Records of one half hour are never more than a session's longest pause apart, so sessions can be built
+    from these rows alone. They are kept without a watermark: no record is too late.
+    """
+    records = messages.where("key IS NOT NULL").select(*RECORD_ID, "key", "timestamp").dropDuplicates(list(RECORD_ID))
+    return (
+        records.groupBy("key", F.window("timestamp", SESSION_GAP).start.alias("slot"))
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n_records"))
+    )
 
 
-def read_cells(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current cell table."""
-    return read_buckets(spark, table_root, K.CELL_SCHEMA, "row_key")
+def read_sessions(spark: SparkSession, table_root: str) -> DataFrame:
+    """``(key, session_start, session_end, n_records)`` from the stored activity of every device.
+
+    A session goes on while the next record follows within ``SESSION_GAP``. A device has at most one row per
+    half hour here, however many records it sends.
+    """
+    activity = read_upserted(spark, table_root, ACTIVITY_SCHEMA, ACTIVITY_KEY)
+    in_time = Window.partitionBy("key").orderBy("slot")
+    pause = F.col("first") > F.lag("last").over(in_time) + F.expr(f"INTERVAL {SESSION_GAP}")
+    starts = activity.withColumn("starts", F.coalesce(pause, F.lit(False)).cast("int"))
+    return (
+        starts.withColumn("session", F.sum("starts").over(in_time))
+        .groupBy("key", "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("n_records").alias("n_records"),
+        )
+        .drop("session")
+    )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lodestone.functions.split import split_tokens
 
 RECORD_ID = ("topic", "partition", "offset")
+WINDOW_KEY = ("window_start", "window_end", "word")
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt bigint"
 
 
 def decoded_text(value: str = "value"):
@@ -37,7 +39,7 @@ def windowed_word_count(messages: DataFrame, topic: str, window: str = "10 minut
     """``(window_start, window_end, word, cnt)`` per window of message time.
 
     The watermark trails the newest message time by ``watermark``; records older than it are dropped
-    and windows behind it are final (append mode emits each window once). Copies of a record are
+    and windows behind it are final. Output mode 'update' emits a window whenever its counts change. Copies of a record are
     removed while they arrive within the watermark. With two stateful steps (de-duplication, then the
     window count) Spark judges lateness against the watermark of the previous micro-batch, so a record
     is dropped once it is older than the watermark that batch had already reached.

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "text_lines", "flow_records", "score_lines", "friend_lists", "order_lines", "product_lines",
     "kv_cells", "kv_cell_versions", "kv_mutations", "fs_entries", "small_files", "topic_messages",
+    "topic_arrivals",
 ]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 import os
 
@@ -29,18 +28,15 @@ def test_distinct_estimate_within_five_percent(spark, sf_mid):
     assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_windowed_counts_equal_batch_counts_of_closed_windows(spark, data_root):
+def test_windowed_counts_equal_batch_counts(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     got = {(r.window_start, r.word): r.cnt for r in streams.stream_word_count_windowed(spark, tables).collect()}
     messages = read_table(spark, tables, "topic_messages").where(F.col("topic") == "wordlines")
     records = messages.dropDuplicates(["topic", "partition", "offset"]).where(decoded_text().isNotNull())
-    newest = records.agg(F.max("timestamp")).first()[0]
-    watermark = newest - datetime.timedelta(hours=1)
     batch = (
         records.select("timestamp", F.explode(split_tokens(decoded_text(), " ")).alias("word"))
         .groupBy(F.window("timestamp", "10 minutes").alias("w"), "word")
         .count()
-        .where(F.col("w.end") <= F.lit(watermark))
     )
     want = {(r.w.start, r.word): r["count"] for r in batch.collect()}
     assert got == want and len(want) > 100

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from lodestone.functions.binary import bytes_to_int, int_to_bytes, int_to_bytes_literal
 from lodestone.operators import cells as K
+from lodestone.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def enc(n):
@@ -180,3 +182,8 @@ def test_deep_pages_use_positions(table, monkeypatch):
     monkeypatch.setattr(K, "DEEP_PAGE_ROWS", 3)
     assert keys(K.page_by_number(table, 3, 5)) == near == ["row19", "row2", "row3", "row4", "row5"]
     assert keys(K.page_by_number(table, 9, 5)) == []
+
+
+def test_history_is_the_same_for_every_stretch(spark, sf_small):
+    cells, log = read_table(spark, sf_small, "kv_cells"), read_table(spark, sf_small, "kv_mutations")
+    assert rows_of(K.history(cells, log, stretch=50)) == rows_of(K.history(cells, log))

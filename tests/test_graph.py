@@ -7,6 +7,8 @@ import itertools
 import os
 import random
 
+import numpy as np
+
 from lodestone.operators import friends as FR
 from lodestone.operators import graph as G
 from lodestone.sources.tables import read_table
@@ -144,3 +146,17 @@ def test_long_chain_and_hub_converge_in_few_rounds(spark, monkeypatch):
     assert {got[n] for n in chain} == {"n000"} and len(rounds) < 20
     assert {v for k, v in got.items() if k[0] in "uh"} == {"hub"} and got["alone"] == "alone"
 
+
+
+def test_page_rank_equals_the_linear_solution(spark):
+    edges = [("a", "b"), ("b", "a"), ("c", "a"), ("d", "d"), ("c", "e"), *((f"u{i}", "a") for i in range(30))]
+    names = sorted({n for e in edges for n in e})
+    follow = np.zeros((len(names), len(names)))
+    for u, v in edges:
+        follow[names.index(v), names.index(u)] = 1
+    out = follow.sum(axis=0)
+    follow = np.where(out > 0, follow / np.maximum(out, 1), 1 / len(names))
+    want = np.linalg.solve(np.eye(len(names)) - 0.85 * follow, np.full(len(names), 0.15 / len(names)))
+    frame = spark.createDataFrame(edges, "user_id string, friend_id string")
+    got = {r.user_id: r.score for r in G.page_rank(frame).collect()}
+    assert sorted(got) == names and np.allclose([got[n] for n in names], want, rtol=1e-3)

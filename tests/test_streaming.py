@@ -10,8 +10,6 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
-
 from lodestone.operators import cells as K
 from lodestone.operators import flows as FL
 from lodestone.plans import streams as ST
@@ -19,6 +17,7 @@ from lodestone.sources.tables import read_table
 from lodestone.streaming import sinks as SK
 from lodestone.streaming import upserts as U
 from lodestone.streaming.sources import stream_table
+from lodestone.streaming.words import WINDOW_KEY, WINDOW_SCHEMA
 from tests.conftest import rows_of
 
 MSG_SCHEMA = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
@@ -89,9 +88,9 @@ def test_windowed_counts_drop_late_records(spark):
                                       ("w", 0, 4, b"a", T0 + dt.timedelta(hours=5))])
     messages = stream_table(spark, src, "topic_messages", max_files_per_trigger=1)
     ST.start_windowed_word_count(messages, "w", f"{work}/table", f"{work}/ck", available_now=True).awaitTermination()
-    got = sorted((r.window_start.hour, r.word, r.cnt) for r in spark.read.parquet(f"{work}/table").collect())
-    assert "late" not in {w for _, w, _ in got}
-    assert (10, "a", 1) in got and (12, "a", 1) in got and (12, "b", 1) in got
+    table = SK.read_upserted(spark, f"{work}/table", WINDOW_SCHEMA, WINDOW_KEY)
+    got = sorted((r.window_start.hour, r.word, r.cnt) for r in table.collect())
+    assert got == [(10, "a", 1), (12, "a", 1), (12, "b", 1), (13, "c", 1), (15, "a", 1)]
 
 
 def _split_table(spark, df, path, parts):
@@ -127,22 +126,56 @@ def test_cell_mutation_stream_ignores_older_changes(spark, data_root):
     stream = stream_table(spark, src, "kv_mutations", max_files_per_trigger=1)
     ST.start_cell_mutations(stream, cells, f"{work}/cells", f"{work}/ck", available_now=True).awaitTermination()
     assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
-    epochs = sorted(os.listdir(f"{work}/cells"))
-    assert epochs[0] == "epoch=000000000000" and len(epochs) == 4
 
 
-def test_micro_batch_rewrites_only_touched_buckets(spark, data_root):
-    cells = read_table(spark, os.path.join(data_root, "sf0.001"), "kv_cells")
-    root = os.path.join(folder(), "cells")
-    U.load_base_cells(cells, root, n_buckets=8)
-    assert len(os.listdir(SK.epoch_path(root, 0))) > 2
-    one = spark.createDataFrame([("row1", "cf1", "no", "put", bytearray(b"x"), 10)], K.CHANGE_SCHEMA)
-    U.upsert_cells(root, n_buckets=8)(one.drop("seq").withColumn("seq", F.lit(10)), 0)
-    touched = [d for d in os.listdir(SK.epoch_path(root, 1)) if d.startswith("bucket=")]
-    assert len(touched) == 1
-    current = {(r.row_key, r.qualifier): bytes(r.value) for r in U.read_cells(spark, root).collect()}
-    assert current[("row1", "no")] == b"x" and len(current) == cells.count() + (0 if ("row1", "no") in {
-        (r.row_key, r.qualifier) for r in cells.collect()} else 1)
+def test_micro_batch_writes_only_its_changes_and_may_be_repeated(spark):
+    root = os.path.join(folder(), "table")
+    write = SK.upsert_writer(root, ["k"], batches_per_version=2)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k string, v long")
+
+    def table():
+        return sorted(tuple(r) for r in SK.read_upserted(spark, root, "k string, v long", ["k"]).collect())
+
+    assert table() == []
+    write(batch(("a", 1), ("b", 1)), 0)
+    for _ in range(2):
+        write(batch(("a", 2)), 1)
+    assert table() == [("a", 2), ("b", 1)]
+    assert spark.read.parquet(SK.version_path(root, 0)).where("batch = 1").distinct().count() == 1
+    for _ in range(2):
+        write(batch(("c", None)), 2)
+    assert SK.committed_versions(spark, root) == [0, 1]
+    assert table() == [("a", 2), ("b", 1), ("c", None)]
+
+
+def test_invalid_flow_lines_are_set_aside_once_across_a_restart(spark):
+    src, work = folder(), folder()
+    lines = [("f", 1, "138\tx\t10\t20"), ("f", 2, "138\tx\tten\t20"), ("f", 3, "")]
+    for name, rows in (("0", lines[:2]), ("1", lines)):
+        frame = pa.Table.from_pylist([{"file_path": f, "line_no": n, "line": t} for f, n, t in rows])
+        pq.write_table(frame, os.path.join(src, f"{name}.parquet"))
+        ST.start_flow_quarantine(stream_table(spark, src, "flow_records"), f"{work}/bad", f"{work}/ck",
+                                 available_now=True).awaitTermination()
+    assert sorted(r.line_no for r in spark.read.parquet(f"{work}/bad").collect()) == [2, 3]
+
+
+def test_late_records_join_sessions(spark):
+    src, work = folder(), folder()
+    minutes = [("0", [0, 30, 90, 200]), ("1", [60, 0]), ("2", [121])]
+    schema = pa.schema([(n, t) for n, t in zip(MSG_SCHEMA.names, MSG_SCHEMA.types)])
+    for name, batch in minutes:
+        rows = [{"topic": "t", "partition": 0, "offset": m, "key": b"dev", "value": None,
+                 "timestamp": T0 + dt.timedelta(minutes=m)} for m in batch]
+        rows.append({**rows[0], "offset": 1000, "key": None})
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(src, f"{name}.parquet"))
+        ST.start_device_activity(stream_table(spark, src, "topic_messages"), f"{work}/a", f"{work}/ck",
+                                 available_now=True).awaitTermination()
+    got = sorted((r.session_start, r.session_end, r.n_records) for r in U.read_sessions(spark, f"{work}/a").collect())
+    start = got[0][0]
+    assert [((a - start).seconds // 60, (b - start).seconds // 60, n) for a, b, n in got] == [
+        (0, 90, 4), (121, 121, 1), (200, 200, 1)]
 
 
 def test_cell_mutation_stream_resumes_after_new_files(spark, data_root):
@@ -163,15 +196,4 @@ def test_cell_mutation_stream_resumes_after_new_files(spark, data_root):
     time.sleep(1.1)
     os.link(os.path.join(staged, parts[2]), os.path.join(src, parts[2]))
     run()
-    epochs = sorted(d for d in os.listdir(f"{work}/cells") if d.startswith("epoch="))
-    assert len(epochs) == 4
     assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
-
-
-def test_deleting_every_row_of_a_bucket_stays_deleted(spark):
-    cells = spark.createDataFrame([("a", "cf1", "x", bytearray(b"1")), ("b", "cf1", "x", bytearray(b"2"))], K.CELL_SCHEMA)
-    root = os.path.join(folder(), "cells")
-    U.load_base_cells(cells, root, n_buckets=2)
-    gone = spark.createDataFrame([("a", "cf1", "x", "delete", None, 5)], K.CHANGE_SCHEMA)
-    U.upsert_cells(root, n_buckets=2)(gone, 0)
-    assert [r.row_key for r in U.read_cells(spark, root).collect()] == ["b"]
