@@ -83,6 +83,11 @@ def write_word_count_tab(spark: SparkSession, tables_dir: str, out_dir: str) ->
     write_delimited(word_count_tab(spark, tables_dir), out_dir, ["word", "cnt"])
 
 
+def count_words_in_folder(spark: SparkSession, in_dir: str, out_dir: str, sep: str = W.TAB) -> None:
+    """Count the words of the text files in ``in_dir`` and write ``word<TAB>cnt`` lines to ``out_dir``."""
+    write_delimited(W.word_count(read_lines(spark, in_dir, "\n"), sep), out_dir)
+
+
 def write_bucketed_word_count(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """One output folder per non-empty bucket, each sorted by word, lines ``word<TAB>cnt``."""
     write_partitioned_delimited(
