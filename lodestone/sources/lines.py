@@ -86,12 +86,21 @@ def valid_once(classified: DataFrame, columns: Sequence[str], reasons: Sequence[
     )
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
-    """``(file_path, line_no, line, reason)`` of the lines with a reason, one row per line.
+def failed_lines(classified: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line, reason)`` of the lines with a reason; copies stay.
 
-    Each line is parsed once and gives zero or one row, so valid lines never reach the shuffle.
+    Each line is parsed once and gives zero or one row; a filter on the reason would be pushed below the parse
+    and repeat it.
     """
     failed = F.when(
         F.col("reason").isNotNull(), F.array(F.struct("file_path", "line_no", "line", "reason"))
     )
-    return classified.select(F.explode(failed).alias("_l")).select("_l.*").distinct()
+    return classified.select(F.explode(failed).alias("_l")).select("_l.*")
+
+
+def quarantine(classified: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line, reason)`` of the lines with a reason, one row per line.
+
+    Valid lines never reach the shuffle.
+    """
+    return failed_lines(classified).distinct()

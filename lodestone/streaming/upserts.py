@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodestone.operators import cells as K
 from lodestone.operators.flows import classify_flow_lines
+from lodestone.sources.lines import failed_lines
 from lodestone.streaming.sinks import committed_versions, read_upserted, version_path
 from lodestone.streaming.words import RECORD_ID
 
@@ -37,8 +38,7 @@ def changed_flow_totals(lines: DataFrame) -> DataFrame:
 
 def rejected_flow_lines(lines: DataFrame) -> DataFrame:
     """Streaming ``(file_path, line_no, line, reason)`` of invalid lines, each once."""
-    rejected = classify_flow_lines(lines).where("reason IS NOT NULL")
-    return rejected.select("file_path", "line_no", "line", "reason").dropDuplicates(["file_path", "line_no"])
+    return failed_lines(classify_flow_lines(lines)).dropDuplicates(["file_path", "line_no"])
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
