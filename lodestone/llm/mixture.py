@@ -168,14 +168,14 @@ def words_taken(documents: DataFrame) -> DataFrame:
     placed, pieces, slots = mix_sources(documents)
     uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
     taken = (
-        pieces.join(uses, ["source_no", "block"])
+        pieces.join(uses.hint("merge"), ["source_no", "block"])
         .groupBy("source_no", "start")
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
         .withColumn("filled", F.lit(True))
     )
     return (
         placed.withColumn("filled", F.col("size") > 0)
-        .join(taken, ["source_no", "start", "filled"], "left")
+        .join(taken.hint("merge"), ["source_no", "start", "filled"], "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 
