@@ -7,10 +7,19 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.operators.positions import with_position
+from lodestone.session import work_dir
+
+#: Bytes of a content that place it among the others, and the bytes of contents that may share one place.
+SLICE_BYTES = 64
+PLACE_LIMIT = 128 * 1024 * 1024
 
 
 def distinct_contents(files: DataFrame) -> DataFrame:
@@ -42,6 +51,45 @@ def duplicate_groups(files: DataFrame) -> DataFrame:
     )
 
 
-def merged_contents(files: DataFrame) -> DataFrame:
-    """``(content, pos)``: each distinct content once, positioned in unsigned byte order."""
-    return with_position(files.select("content").distinct(), [F.col("content").asc()])
+@F.udf(IntegerType())
+def _shared_bytes(first, last):
+    return len(commonprefix([bytes(first), bytes(last)]))
+
+
+def with_place(contents: DataFrame, limit: int = PLACE_LIMIT) -> DataFrame:
+    """Distinct contents with ``place``: a short key whose order never contradicts that of the contents.
+
+    The key is the first bytes of a content. Where contents of more than ``limit`` bytes share a key, as files
+    with a long common header do, the bytes that follow their common start are added, until no key is crowded.
+    """
+    placed = contents.withColumn("place", F.substring("content", 1, SLICE_BYTES))
+    while True:
+        crowded = (
+            placed.groupBy("place")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("size"))
+            .where((F.col("n") > 1) & (F.col("size") > limit))
+            .select("place")
+            .checkpoint()
+        )
+        if crowded.isEmpty():
+            return placed
+        shared = (
+            placed.join(broadcast_if_small(crowded), "place")
+            .groupBy("place")
+            .agg(F.min("content").alias("first"), F.max("content").alias("last"))
+            .select("place", _shared_bytes("first", "last").alias("skip"))
+        )
+        further = F.substring("content", F.col("skip") + 1, F.lit(SLICE_BYTES))
+        placed = placed.join(broadcast_if_small(shared), "place", "left").select(
+            "content", F.concat("place", F.coalesce(further, F.lit(b""))).alias("place")
+        )
+
+
+def merged_contents(files: DataFrame, limit: int = PLACE_LIMIT) -> DataFrame:
+    """``(content, pos)``: each distinct content once, positioned in unsigned byte order.
+
+    Contents are spread over tasks by the short keys of ``with_place`` and sorted there by all their bytes.
+    """
+    work_dir(files.sparkSession)
+    placed = with_place(files.select("content").distinct().checkpoint(), limit)
+    return with_position(placed, [F.col("content").asc()], place=[F.col("place").asc()]).drop("place")

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from lodestone.session import work_dir
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
-    """Add ``name``: the row's 1-based position in ``order``, which must be a total order."""
+def with_position(
+    df: DataFrame, order: Sequence[Column], name: str = "pos", place: Sequence[Column] | None = None
+) -> DataFrame:
+    """Add ``name``: the row's 1-based position in ``order``, which must be a total order.
+
+    Spark samples the values that rows are placed by to its driver. Where ``order`` is long, ``place`` gives
+    shorter columns that never contradict it; rows equal in them share a partition.
+    """
     work_dir(df.sparkSession)
     numbered = (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(*(place or order))
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

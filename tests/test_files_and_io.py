@@ -58,6 +58,18 @@ def test_merge_dedups_and_orders_bytes(spark):
         assert fh.read() == b"\na\na\nc\nb\n\xff\xfe\n"
 
 
+def test_merge_spreads_files_with_a_common_header(spark):
+    header = b"\xff\x00" * 100
+    contents = [header + bytes([i]) + tail for i in range(40) for tail in (b"", b"x" * 90 + bytes([i % 7]), b"x" * 90)]
+    contents += [b"", header, header[:50], b"\x7f"]
+    files = spark.createDataFrame([(str(i), bytearray(c)) for i, c in enumerate(contents * 2)], "path string, content binary")
+    placed = FI.with_place(files.select("content").distinct(), limit=400).collect()
+    assert len({bytes(r.place) for r in placed}) > 40
+    merged = FI.merged_contents(files, limit=400).orderBy("pos").collect()
+    assert [bytes(r.content) for r in merged] == sorted(set(contents))
+    assert [r.pos for r in merged] == list(range(1, len(set(contents)) + 1))
+
+
 def test_duplicate_groups(spark):
     files = spark.createDataFrame([("b", bytearray(b"x")), ("a", bytearray(b"x")), ("c", bytearray(b"y")),
                                    ("d", bytearray(b"")), ("e", bytearray(b""))], "path string, content binary")
