@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.operators.joins import broadcast_if_small
+from lodestone.operators.positions import with_position
 from lodestone.session import work_dir
 
 DEFAULT_BLOCK = 2048
@@ -98,24 +99,78 @@ def common_friends(pairs: DataFrame) -> DataFrame:
     )
 
 
-def recommendations(edges: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
-    """``(user_id, candidate_id, common_count, rank)``: up to k people a user does not yet list.
-
-    Candidates share at least one listed friend with the user; they are ranked by the number shared,
-    then by id. The top-k filter on ``row_number`` is planned as a group limit that already keeps only
-    k rows per user inside each task before the shuffle.
-    """
+def _pair_counts(pairs: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, common_count)`` from co-occurrence pairs, one row in each direction."""
     both_ways = F.array(
         F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id")),
         F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id")),
     )
-    both = (
+    return (
         pairs.select(F.explode(both_ways).alias("p"))
         .groupBy("p.user_id", "p.candidate_id")
         .agg(F.count(F.lit(1)).alias("common_count"))
     )
+
+
+def _add_popular(counts: DataFrame, edges: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """``counts`` over ordinary friends, completed by the friends that very many users list.
+
+    Users who list the same popular friends form a group, and any two groups share a known number of them. Of
+    the users whom only popular friends connect to a user, a group's smallest ids come first, so ``k`` of them
+    are enough, plus as many as the user lists already, plus the user. The candidates of a friend listed by d
+    users thus grow with d, not with its square, unless nearly every user lists other popular friends.
+    """
+    users = popular.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("listed"))
+    placed = with_position(users, [F.col("listed").asc(), F.col("user_id").asc()])
+    groups = broadcast_if_small(
+        placed.groupBy("listed").agg(F.min("pos").alias("group"), F.count(F.lit(1)).alias("size"))
+    )
+    members = placed.join(groups, "listed").select("user_id", "group", "pos").checkpoint()
+    lists = groups.select("group", "size", F.explode("listed").alias("friend_id"))
+    shared = broadcast_if_small(
+        lists.drop("size").join(lists.withColumnRenamed("group", "other"), "friend_id")
+        .groupBy("group", "other", "size").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    own = members.select("user_id", "group")
+    other = members.select(F.col("user_id").alias("candidate_id"), F.col("group").alias("other"))
+    exact = (
+        counts.join(own, "user_id", "left").join(other, "candidate_id", "left")
+        .join(shared.drop("size"), ["group", "other"], "left")
+        .select("user_id", "candidate_id", (F.col("common_count") + F.coalesce("shared", F.lit(0))).alias("common_count"))
+    )
+    known = (
+        edges.withColumnRenamed("friend_id", "candidate_id").join(other, "candidate_id")
+        .groupBy("user_id", "other").agg(F.count(F.lit(1)).alias("known"))
+    )
+    needed = F.least("size", F.coalesce("known", F.lit(0)) + k + 1)
+    first = (
+        own.join(shared, "group").join(known, ["user_id", "other"], "left")
+        .select("user_id", "shared", F.explode(F.sequence("other", F.col("other") + needed - 1)).alias("pos"))
+        .join(members.select("pos", F.col("user_id").alias("candidate_id")), "pos")
+        .where("user_id != candidate_id")
+        .select("user_id", "candidate_id", F.col("shared").alias("common_count"))
+    )
+    return exact.unionByName(first).groupBy("user_id", "candidate_id").agg(F.max("common_count").alias("common_count"))
+
+
+def recommendations(edges: DataFrame, k: int = 10, popular: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(user_id, candidate_id, common_count, rank)``: up to k people a user does not yet list.
+
+    Candidates share at least one listed friend with the user; they are ranked by the number shared,
+    then by id. Pairs of users are built only for friends whom at most ``popular`` users list. The top-k
+    filter on ``row_number`` is planned as a group limit that already keeps only k rows per user inside each
+    task before the shuffle.
+    """
+    work_dir(edges.sparkSession)
+    degrees = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("deg"))
+    crowds = broadcast_if_small(degrees.where(F.col("deg") > popular).select("friend_id"))
+    if crowds.isEmpty():
+        counts = _pair_counts(co_occurrence_pairs(edges))
+    else:
+        ordinary = _pair_counts(co_occurrence_pairs(edges.join(crowds, "friend_id", "left_anti")))
+        counts = _add_popular(ordinary, edges, edges.join(crowds, "friend_id", "left_semi"), k)
     listed = edges.select(F.col("user_id"), F.col("friend_id").alias("candidate_id"))
-    fresh = both.join(listed, ["user_id", "candidate_id"], "left_anti")
+    fresh = counts.join(listed, ["user_id", "candidate_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("common_count").desc(), F.col("candidate_id").asc())
     return (
         fresh.withColumn("rank", F.row_number().over(order))

@@ -46,8 +46,7 @@ def common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten suggestions per user, by number of shared friends."""
-    edges = _edges(spark, tables_dir)
-    return FR.recommendations(edges, FR.co_occurrence_pairs(edges), 10)
+    return FR.recommendations(_edges(spark, tables_dir), 10)
 
 
 def mutual_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from lodestone.operators import friends as FR
 from lodestone.operators import graph as G
@@ -65,11 +66,12 @@ def test_blocked_pairs_equal_brute_force(spark):
         assert got == want
 
 
-def test_recommendations_brute_force(spark):
+@pytest.mark.parametrize("popular", [2048, 12, 5])
+def test_recommendations_brute_force(spark, popular):
     edges = _random_edges(11, n_users=25, n_edges=120)
     df = spark.createDataFrame(edges, "user_id string, friend_id string")
     got = {(r.user_id, r.rank): (r.candidate_id, r.common_count)
-           for r in FR.recommendations(df, FR.co_occurrence_pairs(df), 3).collect()}
+           for r in FR.recommendations(df, 3, popular).collect()}
     fset = collections.defaultdict(set)
     for u, f in edges:
         fset[u].add(f)
