@@ -1,14 +1,14 @@
 """Finds documents that hold benchmark items, also reworded ones, by latent semantic retrieval.
 
-Passages become TF-IDF vectors over hashed words, with document frequencies counted over the whole corpus. A
-randomised singular value decomposition of the benchmark's passages, whose matrix products are summed by
-Spark, gives a latent space of bounded size. Every document is cut into overlapping passages that are folded
-into that space and compared with all benchmark passages by cosine. This is only the candidate search: each
+Passages become TF-IDF vectors over hashed words, with document frequencies counted over the whole corpus. The
+benchmark's passages are dealt into blocks, and a singular value decomposition of each block gives a latent
+space. A block has no more passages than a space has columns, so every passage lies wholly inside the space of
+its block, whatever the benchmark's size. Every document is cut into overlapping passages that are folded into
+the spaces and compared with the benchmark passages by cosine. This is only the candidate search: each
 candidate is checked on the words themselves. A document holds an item if a long common subsequence covers
 most of the item's words; a shorter one is enough when the item's answer, its last words, is there as well.
 
-The decomposition has a fixed number of columns whatever the benchmark's size, and benchmark items are
-compared in blocks of bounded size, one scan of the documents for each block.
+The documents are scanned once for every ``SCAN_ITEMS`` benchmark items, which bounds a task's memory.
 
 Defined results: null and empty texts, and items of fewer than ``LEAST_WORDS`` words, match nothing; rows
 without an id are left out; repeated rows give each pair once; an empty benchmark gives an empty result.
@@ -28,8 +28,9 @@ from lodestone.llm.store import stored
 from lodestone.llm.wordhash import PUNCTUATION, WordHasher, slices
 
 FEATURES = 1 << 18
+
+#: Columns of a latent space, and the most passages it is made from.
 DIMENSIONS = 192
-POWER_STEPS = 2
 
 #: Documents are read in cells of this many words; a passage is two cells, so passages overlap by half.
 CELL_WORDS = 16
@@ -48,7 +49,10 @@ ANSWER_WORDS = 6
 LEAST_WORDS = 8
 
 #: Benchmark items compared in one scan of the documents.
-BLOCK_ITEMS = 4096
+SCAN_ITEMS = 1024
+
+#: Cells folded together, which bounds the memory of the words' rows.
+FOLD_CELLS = 512
 
 
 def _frequency_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,63 +94,55 @@ def _cells(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 @dataclass
 class LatentSpace:
-    """Folds word features into latent dimensions: ``rows[lookup[feature]]``; the last row is zero."""
+    """Folds word features into latent dimensions: ``rows[lookup[feature]]``; the last row is zero.
+
+    ``passages`` are the folded benchmark passages that the space is made from, ``items`` their items.
+    """
 
     lookup: np.ndarray
     rows: np.ndarray
+    passages: np.ndarray
+    items: np.ndarray
 
-    def fold(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The sum of the words' rows from each start to the next; most words have none."""
-        places = self.lookup[(words % np.uint64(FEATURES)).astype(np.int64)]
-        held = np.flatnonzero(places < len(self.rows) - 1)
+    def fold(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The sum of the words' rows from each start to the next."""
         out = np.zeros((len(starts), self.rows.shape[1]), dtype=self.rows.dtype)
-        if len(held):
-            cell = np.searchsorted(starts, held, "right") - 1
-            first = np.flatnonzero(np.diff(cell, prepend=-1))
-            out[cell[first]] = np.add.reduceat(self.rows[places[held]], first, axis=0)
+        places = self.lookup[features]
+        held = np.flatnonzero(places < len(self.rows) - 1)
+        cell = np.searchsorted(starts, held, "right") - 1
+        cuts = np.searchsorted(cell, np.arange(0, len(starts) + FOLD_CELLS, FOLD_CELLS))
+        for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if a < z:
+                first = np.flatnonzero(np.diff(cell[a:z], prepend=-1))
+                out[cell[a:z][first]] = np.add.reduceat(self.rows[places[held[a:z]]], first, axis=0)
         return out
 
 
-def latent_space(benchmark: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS) -> LatentSpace:
-    """Folds TF-IDF vectors into the benchmark's leading right singular vectors.
+def latent_spaces(texts: pa.Array, idf: np.ndarray) -> list[LatentSpace]:
+    """One latent space for every ``DIMENSIONS`` passages of the benchmark texts.
 
-    Randomised subspace iteration: each step multiplies the current basis by the passages' matrix and its
-    transpose. Tasks add up their own passages' products; Spark sums them by feature.
+    Its columns are the right singular vectors of the passages' TF-IDF vectors, all that are not zero.
     """
-    counts = benchmark.select("text").mapInArrow(_frequency_batches, "feature long, n long")
-    used = np.array(sorted(r.feature for r in counts.select("feature").distinct().collect()), dtype=np.int64)
-    used = used[used < FEATURES]
-    used = used[idf[used] > 0]
-    lookup = np.full(FEATURES, len(used), dtype=np.int32)
-    lookup[used] = np.arange(len(used))
-    weight = np.append(idf[used], 0.0)[:, None]
-    basis = np.random.default_rng(11).standard_normal((len(used) + 1, dimensions))
-    for _ in range(POWER_STEPS):
-        step = LatentSpace(lookup, basis * weight)
-
-        def products(batches: Iterator[pa.RecordBatch], step: LatentSpace = step) -> Iterator[pa.RecordBatch]:
-            hasher, total = WordHasher(PUNCTUATION, lower=True), np.zeros(step.rows.shape)
-            for batch in slices(batches):
-                words, offsets, _, _ = hasher(batch.column("text"))
-                full = np.flatnonzero(np.diff(offsets))
-                if len(full):
-                    owner = np.repeat(np.arange(len(full)), np.diff(offsets)[full])
-                    places = step.lookup[(words % np.uint64(FEATURES)).astype(np.int64)]
-                    np.add.at(total, places, step.fold(words, offsets[:-1][full])[owner])
-            some = np.flatnonzero(np.abs(total).sum(axis=1))
-            rows = pa.array(list(total[some]), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array(some), rows], names=["place", "row"])
-
-        sums = [F.sum(F.col("row")[k]).alias(str(k)) for k in range(basis.shape[1])]
-        summed = (
-            benchmark.select("text").mapInArrow(products, "place long, row array<double>")
-            .groupBy("place").agg(*sums).toPandas().set_index("place")
-        )
-        image = np.zeros(basis.shape)
-        image[summed.index.to_numpy(dtype=np.int64)] = summed.to_numpy()
-        left, values, _ = np.linalg.svd(image * weight, full_matrices=False)
-        basis = left[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]
-    return LatentSpace(lookup, (basis * weight).astype(np.float32))
+    words, offsets, starts, owner = _cells(WordHasher(PUNCTUATION, lower=True), texts)
+    features = (words % np.uint64(FEATURES)).astype(np.int64)
+    sizes = np.minimum(2 * CELL_WORDS, offsets[1:][owner] - starts)
+    spaces = []
+    for a in range(0, len(starts), DIMENSIONS):
+        n = sizes[a : a + DIMENSIONS]
+        row = np.repeat(np.arange(len(n)), n)
+        own = features[starts[a : a + DIMENSIONS][row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]]
+        used, place = np.unique(own, return_inverse=True)
+        vectors = np.zeros((len(n), len(used)))
+        np.add.at(vectors, (row, place), idf[own])
+        length = np.sqrt(np.bincount(row, np.square(idf[own]), len(n)))
+        vectors /= np.maximum(length, 1e-6)[:, None]
+        _, values, right = np.linalg.svd(vectors, full_matrices=False)
+        right = right[values > 1e-9 * max(values.max(), 1e-300)]
+        lookup = np.full(FEATURES, len(used), dtype=np.int32)
+        lookup[used] = np.arange(len(used))
+        rows = np.vstack([right.T * idf[used][:, None], np.zeros(len(right))]).astype(np.float32)
+        spaces.append(LatentSpace(lookup, rows, (vectors @ right.T).astype(np.float32), owner[a : a + DIMENSIONS]))
+    return spaces
 
 
 def common_subsequence(item: list[int], text: list[int]) -> int:
@@ -163,18 +159,25 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def _passages(
-    words: np.ndarray, starts: np.ndarray, owner: np.ndarray, space: LatentSpace, idf: np.ndarray
-) -> np.ndarray:
-    """Folded passages, two neighbouring cells each, over the lengths of their whole TF-IDF vectors.
+def _candidates(
+    features: np.ndarray, starts: np.ndarray, owner: np.ndarray, spaces: list[LatentSpace], idf: np.ndarray
+) -> list[tuple[int, int]]:
+    """``(cell, item)`` where the passage that begins with the cell is near one of the item's passages.
 
-    Words outside the benchmark's vocabulary vanish in the latent space but still lengthen a vector, so a
-    passage that shares only common words with the benchmark stays far from it.
+    A passage is two neighbouring cells, over the length of its whole TF-IDF vector. Words outside the
+    benchmark's vocabulary vanish in the latent space but still lengthen a vector, so a passage that shares
+    only common words with the benchmark stays far from it.
     """
-    mass = np.concatenate(([0.0], np.cumsum(np.square(idf[(words % np.uint64(FEATURES)).astype(np.int64)]))))
-    mass = np.diff(mass[np.append(starts, len(words))])[:, None]
+    mass = np.concatenate(([0.0], np.cumsum(np.square(idf[features]))))
+    mass = np.diff(mass[np.append(starts, len(features))])[:, None]
     length = np.sqrt(np.maximum(_pairs(mass, owner), 1e-12)).astype(np.float32)
-    return _pairs(space.fold(words, starts), owner) / length
+    found = set()
+    for space in spaces:
+        folded = _pairs(space.fold(features, starts), owner) / length
+        some = np.flatnonzero(folded.any(axis=1))
+        at, which = np.nonzero(folded[some] @ space.passages.T >= COSINE)
+        found.update(zip(some[at].tolist(), space.items[which].tolist()))
+    return sorted(found)
 
 
 def best_cover(item: list[int], region: list[int]) -> tuple[float, bool]:
@@ -199,20 +202,17 @@ def best_cover(item: list[int], region: list[int]) -> tuple[float, bool]:
     return best
 
 
-def _matches(items: list[tuple[int, str]], space: LatentSpace, idf: np.ndarray):
+def _matches(items: list[tuple[int, str]], idf: np.ndarray):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(PUNCTUATION, lower=True)
-        words, offsets, starts, owner = _cells(hasher, pa.array([t for _, t in items], pa.string()))
-        passages = _passages(words, starts, owner, space, idf).T
+        hasher, wanted = WordHasher(PUNCTUATION, lower=True), pa.array([t for _, t in items], pa.string())
+        spaces = latent_spaces(wanted, idf)
+        words, offsets, _, _ = hasher(wanted)
         texts = [words[a:z].tolist() for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         for batch in slices(batches):
             own, edges, cells, doc = _cells(hasher, batch.column("text"))
-            folded = _passages(own, cells, doc, space, idf)
-            some = np.flatnonzero(folded.any(axis=1))
-            at, which = np.nonzero(folded[some] @ passages >= COSINE)
-            at = some[at]
+            features = (own % np.uint64(FEATURES)).astype(np.int64)
             ids, rows = batch.column("doc_id").to_pylist(), []
-            for cell, i in sorted(set(zip(at.tolist(), owner[which].tolist()))):
+            for cell, i in _candidates(features, cells, doc, spaces, idf):
                 item, d = texts[i], int(doc[cell])
                 if len(item) < LEAST_WORDS:
                     continue
@@ -249,16 +249,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("item_id IS NOT NULL AND text IS NOT NULL").distinct(),
         "items",
     )
-    blocks = -(-items.count() // BLOCK_ITEMS)
-    if not blocks:
+    scans = -(-items.count() // SCAN_ITEMS)
+    if not scans:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, covered double, answer boolean")
     idf = inverse_frequencies(texts)
-    space = latent_space(items, idf)
     found = None
-    for b in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
+    for k in range(scans):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == k).collect()
         part = texts.mapInArrow(
-            _matches([(r.item_id, r.text) for r in rows], space, idf),
+            _matches([(r.item_id, r.text) for r in rows], idf),
             "doc_id long, item_id long, covered double, answer boolean",
         )
         found = part if found is None else found.unionByName(part)
