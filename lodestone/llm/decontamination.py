@@ -8,10 +8,14 @@ the spaces and compared with the benchmark passages by cosine. This is only the
 candidate is checked on the words themselves. A document holds an item if a long common subsequence covers
 most of the item's words; a shorter one is enough when the item's answer, its last words, is there as well.
 
+Exact copies do not depend on that search: every item's word sequence is also looked up directly, by the hash
+of a few of its rarest neighbouring words. Items of fewer than ``LEAST_WORDS`` words are only found this way,
+as a part of so few words says nothing.
+
 The documents are scanned once for every ``SCAN_ITEMS`` benchmark items, which bounds a task's memory.
 
-Defined results: null and empty texts, and items of fewer than ``LEAST_WORDS`` words, match nothing; rows
-without an id are left out; repeated rows give each pair once; an empty benchmark gives an empty result.
+Defined results: null texts and texts without words match nothing; rows without an id are left out; repeated
+rows give each pair once; an empty benchmark gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.llm.store import stored
-from lodestone.llm.wordhash import PUNCTUATION, WordHasher, slices
+from lodestone.llm.wordhash import PUNCTUATION, WordHasher, runs, slices
 
 FEATURES = 1 << 18
 
@@ -35,9 +39,12 @@ DIMENSIONS = 192
 #: Documents are read in cells of this many words; a passage is two cells, so passages overlap by half.
 CELL_WORDS = 16
 
-#: Words that more than this share of the texts hold, and ``COMMON_TEXTS`` texts beside, have no weight.
-COMMON_SHARE = 0.1
-COMMON_TEXTS = 20
+#: Benchmark items are cut into equal passages of at most this many words. Wherever a passage of more than 46
+#: words is copied, a passage of the document lies wholly inside the copy.
+PART_WORDS = 64
+
+#: Weight of words that all texts hold; rarer words have more.
+LEAST_WEIGHT = 0.1
 
 #: Least cosine of a candidate.
 COSINE = 0.25
@@ -48,6 +55,12 @@ COVERED_WITH_ANSWER = 0.5
 ANSWER_WORDS = 6
 LEAST_WORDS = 8
 
+#: Most words of an item that are hashed together to look its word sequence up; a power of two.
+KEY_WORDS = 8
+
+#: Bits of the table that tells which hashes are worth a search.
+KEY_BITS = 20
+
 #: Benchmark items compared in one scan of the documents.
 SCAN_ITEMS = 1024
 
@@ -77,9 +90,7 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     )
     table = np.zeros(FEATURES + 1)
     table[counts["feature"].to_numpy(dtype=np.int64)] = counts["n"].to_numpy()
-    n = table[FEATURES]
-    common = table[:FEATURES] > COMMON_TEXTS + COMMON_SHARE * n
-    return np.where(common, 0.0, np.log((2 + n) / (1 + table[:FEATURES])))
+    return np.maximum(LEAST_WEIGHT, np.log((2 + table[FEATURES]) / (1 + table[:FEATURES])))
 
 
 def _cells(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,16 +116,14 @@ class LatentSpace:
     items: np.ndarray
 
     def fold(self, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The sum of the words' rows from each start to the next."""
+        """The sum of the words' rows from each start to the next, at most ``CELL_WORDS`` words."""
         out = np.zeros((len(starts), self.rows.shape[1]), dtype=self.rows.dtype)
-        places = self.lookup[features]
-        held = np.flatnonzero(places < len(self.rows) - 1)
-        cell = np.searchsorted(starts, held, "right") - 1
-        cuts = np.searchsorted(cell, np.arange(0, len(starts) + FOLD_CELLS, FOLD_CELLS))
-        for a, z in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            if a < z:
-                first = np.flatnonzero(np.diff(cell[a:z], prepend=-1))
-                out[cell[a:z][first]] = np.add.reduceat(self.rows[places[held[a:z]]], first, axis=0)
+        places = np.append(self.lookup[features], len(self.rows) - 1)
+        ends = np.append(starts[1:], len(features))
+        for a in range(0, len(starts), FOLD_CELLS):
+            first, end, part = starts[a : a + FOLD_CELLS], ends[a : a + FOLD_CELLS], out[a : a + FOLD_CELLS]
+            for k in range(CELL_WORDS):
+                part += self.rows[places[np.where(first + k < end, first + k, len(features))]]
         return out
 
 
@@ -123,9 +132,13 @@ def latent_spaces(texts: pa.Array, idf: np.ndarray) -> list[LatentSpace]:
 
     Its columns are the right singular vectors of the passages' TF-IDF vectors, all that are not zero.
     """
-    words, offsets, starts, owner = _cells(WordHasher(PUNCTUATION, lower=True), texts)
+    words, offsets, _, _ = WordHasher(PUNCTUATION, lower=True)(texts)
     features = (words % np.uint64(FEATURES)).astype(np.int64)
-    sizes = np.minimum(2 * CELL_WORDS, offsets[1:][owner] - starts)
+    parts = -(-np.diff(offsets) // PART_WORDS)
+    owner = np.repeat(np.arange(len(parts)), parts)
+    within = np.arange(len(owner)) - (np.cumsum(parts) - parts)[owner]
+    starts = offsets[:-1][owner] + within * np.diff(offsets)[owner] // parts[owner]
+    sizes = np.diff(np.append(starts, len(words)))
     spaces = []
     for a in range(0, len(starts), DIMENSIONS):
         n = sizes[a : a + DIMENSIONS]
@@ -202,19 +215,59 @@ def best_cover(item: list[int], region: list[int]) -> tuple[float, bool]:
     return best
 
 
+class ExactSequences:
+    """Finds the places where items stand word for word."""
+
+    def __init__(self, items: list[np.ndarray], idf: np.ndarray):
+        self.items = items
+        self.keys: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for i, item in enumerate(items):
+            if len(item):
+                k = min(KEY_WORDS, 1 << len(item).bit_length() - 1)
+                weight = np.convolve(idf[(item % np.uint64(FEATURES)).astype(np.int64)], np.ones(k), "valid")
+                at = int(weight.argmax())
+                key = int(runs(item[at : at + k], k)[0])
+                self.keys.setdefault(k, {}).setdefault(key, []).append((i, at))
+        self.known = {k: np.zeros(1 << KEY_BITS, dtype=bool) for k in self.keys}
+        for k, keys in self.keys.items():
+            self.known[k][np.array(list(keys), dtype=np.uint64) >> np.uint64(64 - KEY_BITS)] = True
+
+    def find(self, words: np.ndarray, edges: np.ndarray) -> set[tuple[int, int]]:
+        """``(text, item)`` for texts that own the words from each edge to the next."""
+        found = set()
+        for k, keys in self.keys.items():
+            hashes = runs(words, k)
+            at = np.flatnonzero(self.known[k][hashes >> np.uint64(64 - KEY_BITS)])
+            at = at[np.argsort(hashes[at], kind="stable")]
+            values, first = np.unique(hashes[at], return_index=True)
+            for key, places in zip(values.tolist(), np.split(at, first[1:])):
+                for i, skipped in keys.get(key, ()):
+                    item, start = self.items[i], places - skipped
+                    text = np.searchsorted(edges, places, "right") - 1
+                    whole = (start >= edges[text]) & (start + len(item) <= edges[text + 1])
+                    start, text = start[whole], text[whole]
+                    for j, word in enumerate(item):
+                        same = words[start + j] == word
+                        start, text = start[same], text[same]
+                    found.update((d, i) for d in np.unique(text).tolist())
+        return found
+
+
 def _matches(items: list[tuple[int, str]], idf: np.ndarray):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, wanted = WordHasher(PUNCTUATION, lower=True), pa.array([t for _, t in items], pa.string())
         spaces = latent_spaces(wanted, idf)
         words, offsets, _, _ = hasher(wanted)
-        texts = [words[a:z].tolist() for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        sequences = [words[a:z] for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        exact, texts = ExactSequences(sequences, idf), [s.tolist() for s in sequences]
         for batch in slices(batches):
             own, edges, cells, doc = _cells(hasher, batch.column("text"))
             features = (own % np.uint64(FEATURES)).astype(np.int64)
-            ids, rows = batch.column("doc_id").to_pylist(), []
+            ids, copies = batch.column("doc_id").to_pylist(), exact.find(own, edges)
+            rows = [(ids[d], items[i][0], 1.0, True) for d, i in sorted(copies)]
             for cell, i in _candidates(features, cells, doc, spaces, idf):
                 item, d = texts[i], int(doc[cell])
-                if len(item) < LEAST_WORDS:
+                if len(item) < LEAST_WORDS or (d, i) in copies:
                     continue
                 low = max(int(edges[d]), int(cells[cell]) - len(item))
                 high = min(int(edges[d + 1]), int(cells[cell]) + 2 * CELL_WORDS + len(item))
