@@ -103,9 +103,10 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that an earlier document holds, from index rows sorted by anchor.
+    """Runs of windows that an earlier document holds, from index rows sorted by anchor and document.
 
-    Rows of one anchor may go on in the next batch; what carries over is each window's first document.
+    Rows of one anchor may go on in the next batch; what carries over is each window's first document. As
+    documents come in order, no later batch can hold a smaller one.
     """
     carry = (np.zeros(0, np.int64), np.zeros((0, _TAIL), np.uint8), np.zeros(0, np.int64))
     for batch in batches:
@@ -188,7 +189,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return (
         texts.mapInArrow(_index_batches, _INDEX)
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(_factor_batches, _SPANS)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "n")).alias("spans"))
