@@ -84,9 +84,66 @@ LICENSES = (
     ("cc-by-sa", "sharealike", r"(a |the )?creative commons attribution[- ]share[- ]?alike"),
 )
 
+#: Label, keyword and expression of each license's SPDX identifier.
+IDENTIFIERS = (
+    ("mit", "mit", r"mit"),
+    ("apache-2", "apache", r"apache-2\.0"),
+    ("apache-1.1", "apache", r"apache-1\.1"),
+    ("gpl", "gpl", r"gpl-1\.0"),
+    ("gpl-2", "gpl", r"gpl-2\.0"),
+    ("gpl-3", "gpl", r"gpl-3\.0"),
+    ("lgpl", "lgpl", r"lgpl-2\.0"),
+    ("lgpl-2.1", "lgpl", r"lgpl-2\.1"),
+    ("lgpl-3", "lgpl", r"lgpl-3\.0"),
+    ("agpl-3", "agpl", r"agpl-3\.0"),
+    ("fdl", "gfdl", r"gfdl-1\.[1-3](-(no-)?invariants)?"),
+    ("bsd", "bsd", r"bsd-4-clause"),
+    ("bsd-2", "bsd", r"bsd-2-clause"),
+    ("bsd-3", "bsd", r"bsd-3-clause"),
+    ("isc", "isc", r"isc"),
+    ("mpl-1.1", "mpl", r"mpl-1\.1"),
+    ("mpl-2", "mpl", r"mpl-2\.0(-no-copyleft-exception)?"),
+    ("epl-1", "epl", r"epl-1\.0"),
+    ("epl-2", "epl", r"epl-2\.0"),
+    ("cddl", "cddl", r"cddl-1\.[01]"),
+    ("cpl-1", "cpl", r"cpl-1\.0"),
+    ("artistic-1", "artistic", r"artistic-1\.0(-perl|-cl8)?"),
+    ("artistic-2", "artistic", r"artistic-2\.0"),
+    ("boost-1", "bsl", r"bsl-1\.0"),
+    ("zlib", "zlib", r"zlib"),
+    ("python-2", "python", r"python-2\.0(\.1)?"),
+    ("python-2", "psf", r"psf-2\.0"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("php-3", "php", r"php-3\.01?"),
+    ("ruby", "ruby", r"ruby"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("ofl-1.1", "ofl", r"ofl-1\.1(-(no-)?rfn)?"),
+    ("odbl", "odbl", r"odbl-1\.0"),
+    ("odc-by", "odc", r"odc-by-1\.0"),
+    ("eupl-1.2", "eupl", r"eupl-1\.2"),
+    ("cecill", "cecill", r"cecill-([12]\.[01]|b|c)"),
+    ("ms-pl", "ms-pl", r"ms-pl"),
+    ("ms-rl", "ms-rl", r"ms-rl"),
+    ("sspl-1", "sspl", r"sspl-1\.0"),
+    ("busl-1.1", "busl", r"busl-1\.1"),
+    ("elastic-2", "elastic", r"elastic-2\.0"),
+    ("cc0", "cc0", r"cc0-1\.0"),
+    *((f"cc-{k}", "cc", rf"cc-{k}-[1-4]\.[05](-[a-z]{{2,3}})?") for k in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+)
+
+#: What stands before a license in an SPDX line, which may join up to ten. Java's look-behind takes no repeated
+#: group that holds alternatives, so the group is written out.
+SPDX_BEFORE = (
+    r"spdx-license-identifier:[ \t(]{0,9}"
+    + r"(?:[a-z0-9.+:-]{1,60}[ )]{1,9}(?:and|or|with)[ (]{1,9})?" * 9
+)
+
+SPDX = "(?={})(?<=" + SPDX_BEFORE + r"){}(\+|-only|-or-later)?"
+
 #: Priority, confidence and phrasing; ``{}`` stands for the license name. Higher priorities suppress lower ones.
 FORMS = (
-    (5, 1.0, r"spdx-license-identifier: *{}(-only|-or-later)?"),
+    (5, 1.0, SPDX),
     (4, 0.95, r"licen[sc]ed (to you )?under (the terms of )?{}( international)?( (public )?licen[sc]e)?"),
     (3, 0.9, r"(released|distributed|available|published|provided|made available) under (the terms of )?{}( (public )?licen[sc]e)?"),
     (3, 0.9, r"(subject to|governed by|according to|see) (the terms of )?{} licen[sc]e"),
@@ -99,11 +156,12 @@ GENERAL = ("licen", "spdx")
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """``(keyword, label, priority, confidence, pattern)``: every license name in every phrasing."""
+    """``(keyword, label, priority, confidence, pattern)``: every license name in every phrasing, and every SPDX identifier."""
     rows = [
-        (keyword, label, priority, confidence, rf"(?i)(?<!{WORD})" + form.format(f"(?:{name})") + rf"(?!{WORD})")
-        for label, keyword, name in LICENSES
-        for priority, confidence, form in FORMS
+        (keyword, label, priority, confidence, rf"(?i)(?<!{WORD})" + form.replace("{}", f"(?:{name})") + rf"(?!{WORD})")
+        for names, forms in ((LICENSES, FORMS), (IDENTIFIERS, FORMS[:1]))
+        for label, keyword, name in names
+        for priority, confidence, form in forms
     ]
     return spark.createDataFrame(
         rows, "keyword string, label string, priority int, confidence double, pattern string"
@@ -117,7 +175,7 @@ def detections(documents: DataFrame) -> DataFrame:
     """
     low = F.lower("text")
     general = reduce(lambda a, b: a | b, (F.contains(low, F.lit(g)) for g in GENERAL))
-    keywords = sorted({k for _, k, _ in LICENSES})
+    keywords = sorted({k for _, k, _ in LICENSES + IDENTIFIERS})
     held = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(k)), F.lit(k)) for k in keywords)))
     named = (
         documents.select("doc_id", "text")
