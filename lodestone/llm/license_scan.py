@@ -2,8 +2,8 @@
 
 A rule is a regular expression for one way of naming one license, such as ``released under the terms of the
 MIT license``. Rules are built from the license names below and the phrasings licenses are announced with,
-which gives some hundreds. Only texts that hold one of a few general words are looked at, and each of these
-meets only the rules whose keyword it holds. Where detections overlap, one that lies inside another of the
+which gives some hundreds. A text meets only the rules whose keyword it holds, along with the word that every
+match of the phrasing has, and each rule reports all its matches. Where detections overlap, one that lies inside another of the
 same or a higher priority is dropped, so ``BSD 3-clause license`` is not reported as plain ``BSD`` too.
 
 Everything runs as Spark expressions. Words are runs of ASCII letters and digits and of all non-ASCII
@@ -57,7 +57,8 @@ LICENSES = (
     ("artistic-1", "artistic", r"(the )?artistic"),
     ("boost-1", "boost", r"(the )?boost software"),
     ("zlib", "zlib", r"(the )?zlib(/libpng)?"),
-    ("python-2", "python", r"(the )?(python software foundation|psf)"),
+    ("python-2", "python", r"(the )?python software foundation"),
+    ("python-2", "psf", r"(the )?psf"),
     ("postgresql", "postgresql", r"(the )?postgresql"),
     ("php-3", "php", r"(the )?php"),
     ("ruby", "ruby", r"(the )?ruby"),
@@ -81,7 +82,7 @@ LICENSES = (
     ("cc-by-nc-sa", "cc", r"(a |the )?cc[- ]by[- ]nc[- ]sa([- ][1-4]\.0)?"),
     ("cc-by-nc-nd", "cc", r"(a |the )?cc[- ]by[- ]nc[- ]nd([- ][1-4]\.0)?"),
     ("cc-by", "creative", r"(a |the )?creative commons attribution"),
-    ("cc-by-sa", "sharealike", r"(a |the )?creative commons attribution[- ]share[- ]?alike"),
+    ("cc-by-sa", "creative", r"(a |the )?creative commons attribution[- ]share[- ]?alike"),
 )
 
 #: Label, keyword and expression of each license's SPDX identifier.
@@ -141,56 +142,67 @@ SPDX_BEFORE = (
 
 SPDX = "(?={})(?<=" + SPDX_BEFORE + r"){}(\+|-only|-or-later)?"
 
-#: Priority, confidence and phrasing; ``{}`` stands for the license name. Higher priorities suppress lower ones.
+#: Priority, confidence, a word that every match holds, and phrasing; ``{}`` stands for the license name. Higher priorities suppress lower ones.
 FORMS = (
-    (5, 1.0, SPDX),
-    (4, 0.95, r"licen[sc]ed (to you )?under (the terms of )?{}( international)?( (public )?licen[sc]e)?"),
-    (3, 0.9, r"(released|distributed|available|published|provided|made available) under (the terms of )?{}( (public )?licen[sc]e)?"),
-    (3, 0.9, r"(subject to|governed by|according to|see) (the terms of )?{} licen[sc]e"),
-    (2, 0.8, r"licen[sc]e: *{}"),
-    (1, 0.7, r"{} (public )?licen[sc]e"),
+    (5, 1.0, "spdx", SPDX),
+    (4, 0.95, "licen", r"licen[sc]ed (to you )?under (the terms of )?{}( international)?( (public )?licen[sc]e)?"),
+    (3, 0.9, "under", r"(released|distributed|available|published|provided|made available) under (the terms of )?{}( (public )?licen[sc]e)?"),
+    (3, 0.9, "licen", r"(subject to|governed by|according to|see) (the terms of )?{} licen[sc]e"),
+    (2, 0.8, "licen", r"licen[sc]e: *{}"),
+    (1, 0.7, "licen", r"{} (public )?licen[sc]e"),
 )
 
-#: A text that names a license holds one of these.
-GENERAL = ("licen", "spdx")
-
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """``(keyword, label, priority, confidence, pattern)``: every license name in every phrasing, and every SPDX identifier."""
+    """``(keyword, word, label, priority, confidence, pattern)``: every license name in every phrasing, and every SPDX identifier."""
     rows = [
-        (keyword, label, priority, confidence, rf"(?i)(?<!{WORD})" + form.replace("{}", f"(?:{name})") + rf"(?!{WORD})")
+        (keyword, word, label, priority, confidence, rf"(?i)(?<!{WORD})" + form.replace("{}", f"(?:{name})") + rf"(?!{WORD})")
         for names, forms in ((LICENSES, FORMS), (IDENTIFIERS, FORMS[:1]))
         for label, keyword, name in names
-        for priority, confidence, form in forms
+        for priority, confidence, word, form in forms
     ]
     return spark.createDataFrame(
-        rows, "keyword string, label string, priority int, confidence double, pattern string"
+        rows, "keyword string, word string, label string, priority int, confidence double, pattern string"
     )
 
 
+def match_spans(text: Column, pattern: Column) -> Column:
+    """``(start, end)`` of every match in code points: what lies between matches gives their places."""
+    sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length)
+    gaps = F.slice(F.transform(F.split(text, pattern, -1), F.char_length), F.lit(1), F.size(sizes))
+
+    def add(done: Column, one: Column) -> Column:
+        start = done["at"] + one["gap"]
+        end = start + one["size"]
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+    steps = F.zip_with(gaps, sizes, lambda gap, size: F.struct(gap.alias("gap"), size.alias("size")))
+    return F.aggregate(steps, none, add, lambda done: done["spans"])
+
+
 def detections(documents: DataFrame) -> DataFrame:
     """``(doc_id, label, priority, confidence, start, end)``: detections left after suppression.
 
-    A rule reports its first match in a text; ``start`` and ``end`` are code points.
+    ``start`` and ``end`` are code points.
     """
-    low = F.lower("text")
-    general = reduce(lambda a, b: a | b, (F.contains(low, F.lit(g)) for g in GENERAL))
-    keywords = sorted({k for _, k, _ in LICENSES + IDENTIFIERS})
-    held = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(k)), F.lit(k)) for k in keywords)))
+    def held(words: set[str]) -> Column:
+        return F.array_compact(F.array(*(F.when(F.contains("low", F.lit(w)), F.lit(w)) for w in sorted(words))))
+
     named = (
-        documents.select("doc_id", "text")
-        .where(F.col("doc_id").isNotNull() & general)
-        .withColumn("low", low)
-        .withColumn("keyword", F.explode(held))
+        documents.select("doc_id", "text", F.lower("text").alias("low"))
+        .where("doc_id IS NOT NULL")
+        .withColumn("words", held({word for _, _, word, _ in FORMS}))
+        .where(F.size("words") > 0)
+        .select("doc_id", "text", "words", F.explode(held({k for _, k, _ in LICENSES + IDENTIFIERS})).alias("keyword"))
     )
-    hit = F.regexp_substr("text", F.col("pattern"))
+    rules = F.broadcast(signature_rules(documents.sparkSession))
     raw = (
-        named.join(F.broadcast(signature_rules(documents.sparkSession)), "keyword")
-        .withColumn("hit", hit)
-        .where("hit IS NOT NULL")
-        .withColumn("start", F.expr("position(hit IN text) - 1"))
-        .select("doc_id", F.struct("priority", "confidence", "start",
-                                   (F.col("start") + F.char_length("hit")).alias("end"), "label").alias("d"))
+        named.join(rules, (named["keyword"] == rules["keyword"]) & F.array_contains("words", rules["word"]))
+        .where(F.regexp_substr("text", F.col("pattern")).isNotNull())
+        .withColumn("span", F.explode(match_spans(F.col("text"), F.col("pattern"))))
+        .select("doc_id", F.struct("priority", "confidence", "span.start", "span.end", "label").alias("d"))
         .groupBy("doc_id")
         .agg(F.collect_set("d").alias("all"))
     )
