@@ -1,14 +1,13 @@
-"""Removes passages that an earlier document already has, by factoring every document against the corpus.
+"""Removes passages that an earlier document already has, by looking up every window of 13 words.
 
-Method: a relative Lempel-Ziv parse. A document is factored against the blocks of all documents with
-smaller ids: a factor is a maximal run of words that an earlier document also has. Factors of 13 words or
-more are duplicate spans.
+A window that a document with a smaller id also has is repeated, and all its words go. Windows that touch or
+overlap make up one passage, so every shared run of 13 words or more is found in full.
 
-The index of reference blocks is spread over the cluster by content. Every window of 13 words picks one
+The index of windows is spread over the cluster by content. Every window of 13 words picks one
 four-word anchor inside it, by smallest hash; equal windows pick equal anchors, so all places where a
 passage occurs send the windows around an anchor to the same task, where the smallest document that holds
 each window is found. Neighbouring anchors share a passage between them, so each window is judged by itself
-and a factor is put together again where its parts touch. An anchor with its windows travels as one row.
+and a passage is put together again where its parts touch. An anchor with its windows travels as one row.
 
 Windows that occur twice among the texts read together are settled before the shuffle, so a passage that
 stands in a third of all documents sends a few rows from each task and not one from each document.
@@ -102,7 +101,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _factor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that an earlier document holds, from index rows sorted by anchor and document.
 
     Rows of one anchor may go on in the next batch; what carries over is each window's first document. As
@@ -190,7 +189,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         texts.mapInArrow(_index_batches, _INDEX)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
-        .mapInArrow(_factor_batches, _SPANS)
+        .mapInArrow(_repeated_batches, _SPANS)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "n")).alias("spans"))
     )
