@@ -6,14 +6,16 @@ be its language. A Viterbi pass over the words then labels them, with a penalty
 one word to the next, so mixed texts fall into spans and single odd words do not. The text's language is
 that of most of its words.
 
-Defined results: texts that are null or have no letter are ``und`` with score 0. Digits and punctuation are
-ignored. Ties go to the language that sorts first. Without training texts every result is ``und``.
+Defined results: texts that are null or have no letter are ``und`` with score 0. Digits, symbols
+and punctuation of any script are ignored. Ties go to the language that sorts first. Without training texts every result is ``und``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,37 @@ SCRIPTS = (0x0000, 0x0370, 0x0400, 0x0530, 0x0590, 0x0600, 0x0900, 0x0E00, 0x110
 SCRIPT_SHARE = 0.001
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """For every code point: 1 for letters, 0 for others, -1 for marks and format characters.
+
+    The last belong to the character before them.
+    """
+    kinds = {"L": 1, "M": -1}
+    return np.array([-1 if c == "Cf" else kinds.get(c[0], 0) for c in map(category, map(chr, range(0x110000)))], np.int8)
+
+
+def letters(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Which bytes of the texts belong to letters; ``edges`` are the places where texts begin and end."""
+    low = data | 32
+    kind = ((low >= 97) & (low <= 122) & (data < 0x80)).astype(np.int8)
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return kind > 0
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    point = data[lead].astype(np.int32) & (0x7F >> size)
+    for i in (1, 2, 3):
+        more = size > i
+        point[more] = point[more] << 6 | data[lead[more] + i] & 0x3F
+    wide = np.flatnonzero(data >= 0x80)
+    kind[wide] = np.repeat(_kinds()[point], size)
+    if (kind < 0).any():
+        first = edges[:-1][np.diff(edges) > 0]
+        kind[first] = np.maximum(kind[first], 0)
+        kind = kind[np.maximum.accumulate(np.where(kind < 0, 0, np.arange(len(kind))))]
+    return kind > 0
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(trigrams, word of each trigram, script of each word, text of each word)``.
 
@@ -45,7 +78,7 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """
     data, edges = text_bytes(texts)
     low = data | np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
-    letter = ((low >= 97) & (low <= 122)) | (data >= 0x80)
+    letter = letters(data, edges)
     cut = np.ones(len(data) + 1, dtype=bool)
     cut[1:-1] = letter[1:] != letter[:-1]
     cut[edges] = True
