@@ -28,15 +28,21 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates: the one with the smallest id."""
+    """Keeps one document of each group of near duplicates: the one with the smallest id.
+
+    Documents without an id are not compared and all stay. Of rows with one id, those with the same text count once.
+    """
     kept = near_duplicate_components(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.unionByName(documents.where("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold benchmark items."""
-    leaks = find_contamination(documents, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return documents.join(leaks.hint("merge"), "doc_id", "left_anti")
+    """Drops documents that hold benchmark items, also those without an id: rows are told apart by id and text."""
+    key = F.xxhash64("doc_id", "text")
+    keyed = documents.select(key.alias("doc_id"), "text")
+    leaks = find_contamination(keyed, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("_key"))
+    return documents.withColumn("_key", key).join(leaks.distinct().hint("merge"), "_key", "left_anti").drop("_key")
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
