@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lodestone.llm import language, quality
 from lodestone.llm.decontamination import find_contamination
+from lodestone.llm.importance import resample
 from lodestone.llm.license_scan import scan_licenses
 from lodestone.llm.mixture import words_taken
 from lodestone.llm.near_duplicates import near_duplicate_components
 from lodestone.llm.neighbours import nearest_neighbours
+from lodestone.llm.ranked_search import rank_documents
 from lodestone.llm.repeated_passages import remove_repeated_passages
 from lodestone.llm.secret_scan import BASE_RULES, describe, find_secrets
 from lodestone.llm.web_archive import archive_round_trip
@@ -98,3 +100,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return words_taken(read_table(spark, tables_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark's words, and its rank in a draw that favours likeness."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
