@@ -38,7 +38,7 @@ from lodestone.llm.wordhash import PUNCTUATION, slices
 BLOCK_TERMS = 1 << 15
 
 #: Cells (documents times terms) of one tree of documents, children of a node, items of a leaf.
-TREE_CELLS, FANOUT, LEAF_ITEMS = 1 << 22, 4, 8
+TREE_CELLS, FANOUT, LEAF_ITEMS = 1 << 21, 4, 8
 
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -167,59 +167,60 @@ class TopScores:
             self.floor[item] = scores[best[-1]]
 
 
-def search_tree(items: ItemTree, ids: np.ndarray, impacts: np.ndarray, top: TopScores) -> int:
-    """Adds the documents of one tree to ``top``; returns how many pairs of item and document were scored.
+class DocumentTree:
+    """A hierarchy over documents; ``impacts`` holds a row for each and a column for each term of the block."""
 
-    ``impacts`` holds a row for each document and a column for each term of the block.
-    """
-    heaviest = (impacts * items.weights).argmax(axis=1)
-    order = np.argsort(heaviest, kind="stable")
-    ids, impacts = ids[order], impacts[order]
-    levels = _levels(impacts)
-    scored = 0
+    def __init__(self, ids: np.ndarray, impacts: np.ndarray, weights: np.ndarray):
+        # Documents whose weightiest term is the same are neighbours.
+        order = np.argsort((impacts * weights).argmax(axis=1), kind="stable")
+        self.ids = ids[order]
+        self.levels = _levels(impacts[order])
+        self.weights = weights
+        self.scored = 0
+
+    def search(self, items: ItemTree, top: TopScores) -> int:
+        """Adds the documents to ``top``; returns how many pairs of item and document were scored."""
+        self._visit(items.root, len(self.levels) - 1, np.arange(len(self.levels[-1])), top)
+        return self.scored
 
-    def below(level: int, rows: np.ndarray) -> np.ndarray:
+    def _below(self, level: int, rows: np.ndarray) -> np.ndarray:
         inside = (rows[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-        return inside[inside < len(levels[level - 1])]
+        return inside[inside < len(self.levels[level - 1])]
 
-    def score(node: tuple, rows: np.ndarray) -> None:
-        nonlocal scored
+    def _score(self, node: tuple, rows: np.ndarray, top: TopScores) -> None:
         a, b, union, factors, _ = node
-        scores = impacts[rows[:, None], union] @ factors
-        scored += scores.size
+        scores = self.levels[0][rows[:, None], union] @ factors
+        self.scored += scores.size
         for i in range(a, b):
-            top.add(i, scores[:, i - a], ids[rows])
+            top.add(i, scores[:, i - a], self.ids[rows])
 
-    def visit(node: tuple, level: int, rows: np.ndarray) -> None:
+    def _visit(self, node: tuple, level: int, rows: np.ndarray, top: TopScores) -> None:
         a, b, union, factors, children = node
         if children:
-            bounds = levels[level][rows[:, None], union] @ items.weights[union]
+            bounds = self.levels[level][rows[:, None], union] @ self.weights[union]
             rows = rows[bounds >= top.floor[a:b].min()]
             if len(rows):
                 deeper = level > 1
-                rows = below(level, rows) if deeper else rows
+                rows = self._below(level, rows) if deeper else rows
                 for child in children:
-                    visit(child, level - deeper, rows)
+                    self._visit(child, level - deeper, rows, top)
             return
         # Few items are left: each has its own bound.
-        bounds = levels[level][rows[:, None], union] @ factors
+        bounds = self.levels[level][rows[:, None], union] @ factors
         alive = (bounds >= top.floor[a:b]).any(axis=1)
         rows, bounds = rows[alive], bounds[alive]
         if level > 1 and len(rows):
-            visit(node, level - 1, below(level, rows))
+            self._visit(node, level - 1, self._below(level, rows), top)
         elif level == 1 and len(rows):
             # The most promising batches come first, and raise the scores that the others must reach.
             first = np.unique(np.argmax(bounds, axis=0))
-            score(node, below(1, rows[first]))
+            self._score(node, self._below(1, rows[first]), top)
             bounds[first] = -1
             rest = rows[(bounds >= top.floor[a:b]).any(axis=1)]
             if len(rest):
-                score(node, below(1, rest))
+                self._score(node, self._below(1, rest), top)
         elif len(rows):
-            score(node, rows)
-
-    visit(items.root, len(levels) - 1, np.arange(len(levels[-1])))
-    return scored
+            self._score(node, rows, top)
 
 
 def impact_rows(
@@ -249,7 +250,7 @@ def search_block(counted: DataFrame, terms: list[np.ndarray], known: Statistics,
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 n = part.column("n").to_numpy()
                 impacts = impact_rows(n, part.column("terms"), part.column("counts"), known)
-                search_tree(tree, ids, impacts, top)
+                DocumentTree(ids, impacts, known.weights).search(tree, top)
         item = np.repeat(tree.order, [len(s) for s in top.scores])
         ids, scores = np.concatenate(top.ids), np.concatenate(top.scores).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(item), pa.array(ids), pa.array(scores)], ["item", "doc_id", "score"])

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 from lodestone.llm.importance import MATRIX_BYTES, checksums, resample
-from lodestone.llm.ranked_search import ItemTree, TopScores, rank_documents, search_tree
+from lodestone.llm.ranked_search import DocumentTree, ItemTree, TopScores, rank_documents
 
 WORDS = ["the", "of", "and", "Über", "naïve", "x2", "tree", "river", "stone", "MOON", "日本", "cart", "l0ng" * 30]
 SCHEMA = "doc_id long, text string, score string, rank string, n string, bucket string"
@@ -137,7 +137,7 @@ def test_tree_search_leaves_out_batches_and_loses_nothing():
         impacts[np.arange(400), rng.integers(0, n_terms, 400)] = rng.integers(1, 1000, 400)
         ids = np.arange(400) + 400 * block
         everything.append(impacts)
-        scored += search_tree(tree, ids, impacts, top)
+        scored += DocumentTree(ids, impacts, weights).search(tree, top)
     whole = np.concatenate(everything)
     for place, item in enumerate(tree.order):
         scores = whole[:, terms[item]] @ weights[terms[item]]
