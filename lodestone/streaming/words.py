@@ -1,8 +1,8 @@
 """Streaming word counts over message topics.
 
-A record counts once per ``(topic, partition, offset)`` however often it is delivered: the stream
-de-duplicates on that identity in its state store (exact, so the state holds one key per record;
-a RocksDB state store keeps it on disk). Records whose value is null or not valid UTF-8 are skipped.
+A record counts once per ``(topic, partition, offset)`` however often it is delivered: the stream's state
+remembers the ranges of offsets that it has seen (see ``streaming.seen``). Records whose value is null or not
+valid UTF-8 are skipped.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.functions.split import split_tokens
+from lodestone.streaming.seen import first_deliveries
 
 RECORD_ID = ("topic", "partition", "offset")
 WINDOW_KEY = ("window_start", "window_end", "word")
@@ -22,11 +23,11 @@ def decoded_text(value: str = "value"):
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
-def message_words(messages: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def message_words(messages: DataFrame, topic: str) -> DataFrame:
     """One row per space-separated token of each distinct record of ``topic`` (Java split rules)."""
-    records = messages.where(F.col("topic") == topic).dropDuplicates(list(RECORD_ID))
+    records = first_deliveries(messages.where(F.col("topic") == topic).select(*RECORD_ID, "value"))
     text = decoded_text()
-    return records.where(text.isNotNull()).select(*keep, F.explode(split_tokens(text, " ")).alias("word"))
+    return records.where(text.isNotNull()).select(F.explode(split_tokens(text, " ")).alias("word"))
 
 
 def running_word_count(messages: DataFrame, topic: str) -> DataFrame:
@@ -60,6 +61,8 @@ def windowed_word_count(messages: DataFrame, topic: str, window: str = "10 minut
 
 def landed_records(messages: DataFrame) -> DataFrame:
     """Distinct records with their value decoded: the landing table's rows."""
-    return messages.dropDuplicates(list(RECORD_ID)).select(
-        "topic", "partition", "offset", "key", "value", decoded_text().alias("value_text"), "timestamp"
+    # As a number, the time is passed on unchanged in every session time zone.
+    exact = messages.select(*RECORD_ID, "key", "value", F.unix_micros("timestamp").alias("micros"))
+    return first_deliveries(exact).select(
+        *RECORD_ID, "key", "value", decoded_text().alias("value_text"), F.timestamp_micros("micros").alias("timestamp")
     )

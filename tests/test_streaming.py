@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -14,6 +16,7 @@ from lodestone.operators import cells as K
 from lodestone.operators import flows as FL
 from lodestone.plans import streams as ST
 from lodestone.sources.tables import read_table
+from lodestone.streaming import seen
 from lodestone.streaming import sinks as SK
 from lodestone.streaming import upserts as U
 from lodestone.streaming.sources import stream_table
@@ -197,3 +200,32 @@ def test_cell_mutation_stream_resumes_after_new_files(spark, data_root):
     os.link(os.path.join(staged, parts[2]), os.path.join(src, parts[2]))
     run()
     assert rows_of(U.read_cells(spark, f"{work}/cells")) == rows_of(K.apply_changes(cells, mutations))
+
+
+def test_runs_of_places_equal_a_set_of_places():
+    rng = random.Random(2)
+    known, runs = set(), np.zeros((0, 2), dtype=np.int64)
+    for _ in range(200):
+        batch = np.array(sorted({rng.randrange(120) for _ in range(rng.randint(0, 6))}), dtype=np.int64)
+        new = seen.unseen(batch, runs)
+        assert batch[new].tolist() == [p for p in batch.tolist() if p not in known]
+        runs = seen.with_places(batch[new], runs)
+        known |= set(batch.tolist())
+        assert {p for a, b in runs.tolist() for p in range(a, b)} == known
+        assert (runs[1:, 0] > runs[:-1, 1]).all()
+    assert len(runs) < len(known) / 3
+
+
+def test_state_of_a_long_ordered_stream_stays_small(spark):
+    """Three runs over two topic partitions; the last delivers old records again, from one end to the other."""
+    src, work, n = folder(), folder(), 30_000
+    batches = [range(n // 2), range(n // 2, n), range(0, n + 100, 7)]
+    for i, offsets in enumerate(batches):
+        write_messages(src, f"{i}.parquet", [("wordlines", p, o, b"w", T0) for p in (0, 1) for o in reversed(offsets)])
+        q = ST.start_message_word_count(stream_table(spark, src, "topic_messages"), "wordlines", f"{work}/snap", f"{work}/ck",
+                                        available_now=True)
+        q.awaitTermination()
+        kept = sum(s["numRowsTotal"] for s in q.lastProgress["stateOperators"])
+        assert kept <= 2 * seen.STRIPES + 1
+    late = len([o for o in batches[2] if o >= n])
+    assert snapshots(spark, f"{work}/snap") == [{"w": n}, {"w": 2 * n}, {"w": 2 * (n + late)}]
