@@ -62,8 +62,9 @@ def invalid_flows(lines: DataFrame) -> DataFrame:
 
 
 def hourly_traffic(flows: DataFrame) -> DataFrame:
-    """``(phone, hour, up_flow, down_flow)``: traffic per phone and hour of ``logged_at``."""
-    return flows.groupBy("phone", F.date_trunc("hour", "logged_at").alias("hour")).agg(
+    """``(phone, hour, up_flow, down_flow)``: traffic per phone and UTC hour of ``logged_at``, in any session time zone."""
+    start = F.unix_micros("logged_at") - F.pmod(F.unix_micros("logged_at"), F.lit(3_600_000_000))
+    return flows.groupBy("phone", F.timestamp_micros(start).alias("hour")).agg(
         F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")
     )
 
