@@ -176,7 +176,7 @@ def column_prefix(prefix: str) -> Column:
     return F.col("qualifier").startswith(prefix)
 
 
-def _keep_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Cells of a limited key set (a limit or a page): a semi-join, broadcast when measured small."""
     return cells_only(cells.join(broadcast_if_small(keys), "row_key", "left_semi"))
 
@@ -191,7 +191,7 @@ def first_row_keys(cells: DataFrame, n: int, offset: int = 0) -> DataFrame:
 
 def limit_rows(cells: DataFrame, n: int) -> DataFrame:
     """All cells of the first ``n`` rows in key order; the limit counts rows, not cells."""
-    return _keep_rows(cells, first_row_keys(cells, n))
+    return keep_rows(cells, first_row_keys(cells, n))
 
 
 def page_from(cells: DataFrame, start: str | None, size: int, inclusive: bool = True) -> DataFrame:
@@ -202,7 +202,7 @@ def page_from(cells: DataFrame, start: str | None, size: int, inclusive: bool =
     scoped = cells
     if start:
         scoped = cells.where(F.col("row_key") >= start if inclusive else F.col("row_key") > start)
-    return _keep_rows(cells, first_row_keys(scoped, size))
+    return keep_rows(cells, first_row_keys(scoped, size))
 
 
 DEEP_PAGE_ROWS = 100_000
@@ -217,12 +217,12 @@ def page_by_number(cells: DataFrame, page: int, size: int) -> DataFrame:
     index = max(page, 1)
     offset = (index - 1) * size
     if offset + size <= DEEP_PAGE_ROWS:
-        return _keep_rows(cells, first_row_keys(cells, size, offset))
+        return keep_rows(cells, first_row_keys(cells, size, offset))
     from lodestone.operators.positions import with_position
 
     keys = with_position(cells.select("row_key").distinct(), [F.col("row_key").asc()], "_pos")
     page_keys = keys.where((F.col("_pos") > offset) & (F.col("_pos") <= offset + size)).select("row_key")
-    return _keep_rows(cells, page_keys)
+    return keep_rows(cells, page_keys)
 
 
 def prefix_scan_limit(cells: DataFrame, start: str, key_prefix: str, qualifier_prefix: str, n: int) -> DataFrame:
@@ -230,7 +230,7 @@ def prefix_scan_limit(cells: DataFrame, start: str, key_prefix: str, qualifier_p
     qualifying = cells.where(
         (F.col("row_key") >= start) & row_prefix(key_prefix) & column_prefix(qualifier_prefix)
     )
-    return _keep_rows(qualifying, first_row_keys(qualifying, n))
+    return keep_rows(qualifying, first_row_keys(qualifying, n))
 
 
 # Regions -----------------------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodestone.functions.binary import int_to_bytes_literal
 from lodestone.operators import cells as K
+from lodestone.operators import keyed
 from lodestone.operators.words import lines_in, word_count
 from lodestone.plans.words import TABBED, WORD_COUNT_TAB_SQL
 from lodestone.session import scratch_path
@@ -34,8 +35,9 @@ def load_cell_table(spark: SparkSession, cells: DataFrame, namespace: str, table
                     families: tuple[str, ...], replace: bool = False) -> DataFrame:
     """Create ``namespace`` and ``namespace.table`` with declared families and load the cells.
 
-    The table is a catalog table partitioned by family, stored under the shared checkpoint folder; a
-    cell of an undeclared family fails the load, and so does an existing table unless ``replace`` is set.
+    The table is a catalog table partitioned by family and sorted by row key for lookups, stored under the shared
+    checkpoint folder; a cell of an undeclared family fails the load, and so does an existing table unless
+    ``replace`` is set.
     The namespace cannot be dropped while it holds the
     table (``DROP NAMESPACE`` defaults to RESTRICT).
     """
@@ -44,8 +46,9 @@ def load_cell_table(spark: SparkSession, cells: DataFrame, namespace: str, table
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        K.check_families(K.cells_only(cells), families)
-        .write.partitionBy("family")
+        keyed.in_key_order(K.check_families(K.cells_only(cells), families))
+        .write.options(**keyed.LOOKUP_OPTIONS)
+        .partitionBy("family")
         .option("path", scratch_path(spark, name))
         .saveAsTable(name)
     )
@@ -173,6 +176,7 @@ PREFIX_SCAN = ("row12", "row", "na", 3)
 LIMIT_ROWS = 100
 PAGE_FROM = ("row5", 20)
 PAGE_NUMBER = (3, 5)
+DEEP_PAGE = (40, 20)
 UNIFORM_SPLIT = (b"row3", b"row6", 3)
 EXPLICIT_BOUNDARIES = ("row2", "row5", "row8")
 EXPORT_COLUMN = ("cf1", "name")
@@ -264,6 +268,13 @@ def cell_page_by_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.page_by_number(_cells(spark, tables_dir), *PAGE_NUMBER)
 
 
+def cell_indexed_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page 40 of 20 rows, found by the index of a table laid out for lookups."""
+    root = scratch_path(spark, "keyed-cells")
+    keyed.write_keyed_table(_cells(spark, tables_dir), root)
+    return keyed.read_page(spark, root, *DEEP_PAGE)
+
+
 def cell_split_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cell's region from 3 evenly split regions between row3 and row6."""
     boundaries = K.uniform_boundaries(*UNIFORM_SPLIT)
@@ -337,6 +348,9 @@ CELL_PAGE_FROM_KEY_SQL = _C + (
 CELL_PAGE_BY_NUMBER_SQL = _C + (
     " where row_key in (select distinct row_key from kv_cells order by row_key limit 5 offset 10)"
 )
+CELL_INDEXED_PAGE_SQL = _C + (
+    " where row_key in (select distinct row_key from kv_cells order by row_key limit 20 offset 780)"
+)
 CELL_SPLIT_UNIFORM_SQL = """
 select row_key, family, qualifier,
        ((row_key >= 'row3')::int + (row_key >= 'row6')::int)::int as region from kv_cells
