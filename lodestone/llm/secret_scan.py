@@ -16,6 +16,7 @@ Defined results: null texts count as empty and have no spans; repeated rows are
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,9 @@ MORE_RULES = (
 
 RULES = BASE_RULES + MORE_RULES
 
+#: Matches that one step of a long text's scan collects.
+BLOCK = 256
+
 
 def _literals(tree) -> list[list[str]]:
     """Alternatives of a parsed expression; each is the list of strings that a match must hold, in order."""
@@ -110,6 +114,26 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     )
 
 
+def in_blocks(items: Column, begin: Column, proceed: Callable[[Column, Column], Column], step: Callable) -> Column:
+    """A running fold over a long array, as the array of its states after each block of ``BLOCK`` items.
+
+    A fold that collects results copies all it has with every item, which long texts cannot afford. Here each
+    block starts with an empty collection: ``proceed(state, block)`` makes its first state from the last one of
+    the block before, and ``step`` folds its items into that.
+    """
+
+    def fold(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(
+            F.transform(starts, lambda i: F.slice(whole, i, BLOCK)),
+            F.array(begin),
+            lambda done, block: F.concat(done, F.array(F.aggregate(block, proceed(F.element_at(done, -1), block), step))),
+        )
+
+    # As the single element of an array, the items are computed once and not for every block.
+    return F.element_at(F.transform(F.array(items), fold), 1)
+
+
 def match_spans(text: Column, rule: Rule, rank: int) -> Column:
     """All matches as an array of ``(start, rank, end, kind)``, from the left, not overlapping."""
     pattern = F.lit(rule.pattern)
@@ -118,17 +142,27 @@ def match_spans(text: Column, rule: Rule, rank: int) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    span = "struct<start: int, rank: int, end: int, kind: string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    lengths = F.transform(
+        pairs,
+        lambda pair: F.struct(
+            F.char_length(pair["before"]).alias("before"),
+            F.coalesce(F.char_length(pair["hit"]), F.lit(0)).alias("hit"),
+            (F.char_length(pair["value"]) >= rule.least).alias("kept"),
+        ),
+    )
+    none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.char_length(pair["before"])
-        end = start + F.coalesce(F.char_length(pair["hit"]), F.lit(0))
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def step(seen: Column, match: Column) -> Column:
+        start = seen["at"] + match["before"]
+        end = start + match["hit"]
         one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        kept = F.char_length(pair["value"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(kept, F.concat(seen["spans"], F.array(one))).otherwise(seen["spans"]).alias("spans"))
+        return state(end, F.when(match["kept"], F.concat(seen["spans"], F.array(one))).otherwise(seen["spans"]))
 
-    return F.aggregate(pairs, begin, step, lambda seen: seen["spans"])
+    states = in_blocks(lengths, state(F.lit(0), none), lambda last, _: state(last["at"], none), step)
+    return F.flatten(F.transform(states, lambda seen: seen["spans"]))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -158,14 +192,24 @@ def describe(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mark``; ``spans`` sorted by start."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def state(at: Column, base: Column, part: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), base.alias("base"), part.alias("part"), out.alias("out"))
+
+    def proceed(last: Column, block: Column) -> Column:
+        # Only the text up to the block's last span start is searched for places.
+        part = F.substring(text, last["at"] + 1, F.greatest(F.element_at(block, -1)["start"] - last["at"], F.lit(0)))
+        return state(last["at"], last["at"], part, F.lit(""))
 
     def step(seen: Column, span: Column) -> Column:
-        between = F.substring(text, seen["at"] + 1, span["start"] - seen["at"])
+        between = F.substring(seen["part"], seen["at"] - seen["base"] + 1, span["start"] - seen["at"])
         more = F.when(span["start"] >= seen["at"], F.concat(seen["out"], between, F.lit(mark))).otherwise(seen["out"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), more.alias("out"))
+        return state(F.greatest(seen["at"], span["end"]), seen["base"], seen["part"], more)
 
-    def rest(seen: Column) -> Column:
-        return F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.char_length(text)))
+    def whole(states: Column) -> Column:
+        return F.array_join(F.transform(states, lambda seen: seen["out"]), "")
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    states = in_blocks(spans, state(F.lit(0), F.lit(0), F.lit(""), F.lit("")), proceed, step)
+    last_end = F.array_max(F.transform(spans, lambda span: span["end"]))
+    rest = F.substring(text, last_end + 1, F.char_length(text))
+    return F.when(F.size(spans) > 0, F.concat(whole(states), rest)).otherwise(text)
