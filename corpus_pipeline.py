@@ -21,10 +21,21 @@ from lodestone.llm.store import stored
 from lodestone.sources.tables import read_table
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, text, _row)``: other columns wait in a struct, so that none is taken for an operator's result."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``packed`` took, in their order."""
+    return rows.select(*(F.col(c if c in ("doc_id", "text") else f"_row.`{c}`").alias(c) for c in columns))
+
+
 def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = score_quality(documents, quality_weights(spark, tables_dir))
-    return scored.where(F.col("score") >= GOOD).select(documents.columns)
+    scored = score_quality(packed(documents), quality_weights(spark, tables_dir))
+    return unpacked(scored.where(F.col("score") >= GOOD), documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +58,9 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir:
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret by a mark; all documents stay."""
-    clean = find_secrets(documents).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(documents.columns)
+    clean = find_secrets(packed(documents)).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    n_chars = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in documents.columns else {}
+    return unpacked(clean, documents.columns).withColumns(n_chars)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
