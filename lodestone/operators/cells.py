@@ -412,6 +412,21 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_changes(cells, changes)
 
 
+def sync_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, op, old_value, new_value)``: the puts and deletes that make ``target`` equal ``source``.
+
+    Both hold one row per cell. Cells that are equal byte for byte give no row.
+    """
+    old = target.select(*CELL_KEY, F.struct("value").alias("old"))
+    new = source.select(*CELL_KEY, F.struct("value").alias("new"))
+    return old.join(new, list(CELL_KEY), "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *CELL_KEY,
+        F.when(F.col("new").isNull(), "delete").otherwise("put").alias("op"),
+        F.col("old.value").alias("old_value"),
+        F.col("new.value").alias("new_value"),
+    )
+
+
 def newest_versions(versions: DataFrame) -> DataFrame:
     """``(row_key, family, qualifier, value, ts)``: the version with the greatest ``ts`` of every cell.
 

@@ -33,6 +33,8 @@ def classify_flow_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         F.size("_f").alias("_n"),
         F.try_element_at("_f", F.lit(1)).alias("phone"),
+        F.when(F.size("_f") >= 6, F.get("_f", F.lit(3))).alias("host"),
+        F.when(F.size("_f") >= 7, F.get("_f", F.lit(4))).alias("category"),
         strict_long(F.try_element_at("_f", F.lit(-2))).alias("up_flow"),
         strict_long(F.try_element_at("_f", F.lit(-1))).alias("down_flow"),
     )
@@ -69,6 +71,22 @@ def hourly_traffic(flows: DataFrame) -> DataFrame:
     )
 
 
+def site_traffic(lines: DataFrame) -> DataFrame:
+    """``(level, category, host, n_phones, up_flow, down_flow)``: traffic per site, per category and in all.
+
+    Levels are 'host', 'category' and 'all'. Traffic is first summed per site and phone, so the subtotals and the
+    distinct phones come from far fewer rows than there are lines.
+    """
+    columns = ["file_path", "line_no", "phone", "host", "category", "up_flow", "down_flow"]
+    totals = [F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow")]
+    by_phone = valid_once(classify_flow_lines(lines), columns, REASONS).groupBy("category", "host", "phone").agg(*totals)
+    levels = by_phone.groupingSets([["category", "host"], ["category"], []], "category", "host").agg(
+        F.grouping_id().alias("_id"), F.count_distinct("phone").alias("n_phones"), *totals
+    )
+    level = F.when(F.col("_id") == 0, "host").when(F.col("_id") == 1, "category").otherwise("all")
+    return levels.where("up_flow IS NOT NULL").select(level.alias("level"), "category", "host", "n_phones", "up_flow", "down_flow")
+
+
 def flow_totals(flows: DataFrame) -> DataFrame:
     """``(phone, up_flow, down_flow, total_flow)`` summed as 64-bit integers."""
     return (

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.session import work_dir
 
 
@@ -45,3 +46,23 @@ def with_position(
         .withColumn(name, F.col("_before") + F.col("_row") - F.col("_first") + 1)
         .drop("_part", "_row", "_first", "_before")
     )
+
+
+def with_total_before(
+    placed: DataFrame, value: str, name: str = "before", pos: str = "pos", block: int = 100_000
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows with a smaller ``pos``, the result of ``with_position``.
+
+    Running totals are taken within blocks of positions; a table with one row per block adds what lies before it.
+    """
+    blocks = placed.withColumn("_block", F.floor((F.col(pos) - 1) / block))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    sums = blocks.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_block", F.coalesce(F.sum("_sum").over(earlier), zero).alias("_offset"))
+    inside = Window.partitionBy("_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.join(broadcast_if_small(offsets), "_block")
+        .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inside), zero))
+        .drop("_block", "_offset")
+    )

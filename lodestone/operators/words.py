@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.functions.split import split_tokens
+from lodestone.operators.joins import broadcast_if_small
 from lodestone.operators.positions import with_position
 from lodestone.session import work_dir
 from lodestone.sources.lines import distinct_lines
@@ -56,6 +57,25 @@ def word_weights(counts: DataFrame) -> DataFrame:
     return counts.join(n_files, "word").select("file_path", "word", "cnt", "n_files", weight.alias("weight"))
 
 
+def collocations(lines: DataFrame, sep: str = TAB) -> DataFrame:
+    """``(first_word, second_word, cnt, first_cnt, second_cnt, lift)`` of every pair of words in sequence.
+
+    ``lift`` is how many times more often the pair occurs than if its words were drawn independently. Pairs are
+    counted within each task first; the counted pairs are checkpointed, and give the counts of their words.
+    """
+    work_dir(lines.sparkSession)
+    words = lines.select(split_tokens("line", sep).alias("words"))
+    after = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    both = F.arrays_zip(F.slice("words", F.lit(1), F.size(after)).alias("first_word"), after.alias("second_word"))
+    pairs = words.select(F.inline(both)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    total = float(pairs.agg(F.sum("cnt")).first()[0] or 0)
+    for side in ("first", "second"):
+        counts = pairs.groupBy(f"{side}_word").agg(F.sum("cnt").alias(f"{side}_cnt"))
+        pairs = pairs.join(broadcast_if_small(counts), f"{side}_word")
+    lift = F.col("cnt") * total / (F.col("first_cnt").cast("double") * F.col("second_cnt"))
+    return pairs.select("first_word", "second_word", "cnt", "first_cnt", "second_cnt", lift.alias("lift"))
+
+
 def combine_counts(partials: DataFrame) -> DataFrame:
     """Sum partial ``(word, cnt)`` counts by word; any split of the input gives the same result."""
     return partials.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))

@@ -67,6 +67,20 @@ from kv_cell_versions group by row_key, family, qualifier
 """
 
 
+def cell_sync_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The puts and deletes that make the cell table equal the newest versions of another table's export."""
+    return K.sync_changes(_cells(spark, tables_dir), cell_versions_latest(spark, tables_dir))
+
+
+CELL_SYNC_CHANGES_SQL = f"""
+with s as ({CELL_VERSIONS_LATEST_SQL}), k as (select row_key, family, qualifier, value, true as held from kv_cells)
+select row_key, family, qualifier, case when s.ts is null then 'delete' else 'put' end as op,
+       k.value as old_value, s.value as new_value
+from k full join s using (row_key, family, qualifier)
+where k.held is null or s.ts is null or k.value is distinct from s.value
+"""
+
+
 def cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which value each cell held from when to when, from the table and its change log."""
     return K.history(_cells(spark, tables_dir), read_table(spark, tables_dir, "kv_mutations"))

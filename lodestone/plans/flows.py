@@ -37,6 +37,11 @@ def flow_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.hourly_traffic(FL.valid_flows(_lines(spark, tables_dir)))
 
 
+def site_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and phones per site and category, with subtotals and a grand total."""
+    return FL.site_traffic(_lines(spark, tables_dir))
+
+
 def sort_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-phone totals with ``pos`` by total traffic, largest first."""
     return FL.sort_by_total(phone_flow_totals(spark, tables_dir))
@@ -144,3 +149,10 @@ TOP_PHONES_BY_TOTAL_SQL = (
     "(row_number() over (order by total_flow desc, phone))::int as rank from t "
     "order by total_flow desc, phone limit 10"
 )
+
+SITE_TRAFFIC_REPORT_SQL = _FLOW_FIELDS.replace("f[1] as phone,", """f[1] as phone,
+         case when len(f) >= 6 then f[4] end as host, case when len(f) >= 7 then f[5] end as category,""") + """
+select case grouping(category, host) when 0 then 'host' when 1 then 'category' else 'all' end as level, category, host,
+       count(distinct phone)::bigint as n_phones, sum(up_flow)::bigint as up_flow, sum(down_flow)::bigint as down_flow
+from c where reason is null group by grouping sets ((category, host), (category), ()) having count(*) > 0
+"""

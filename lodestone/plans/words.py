@@ -70,6 +70,11 @@ def word_weights_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_weights(word_count_by_file(spark, tables_dir))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tab-separated tokens in sequence, with how much more often they meet than by chance."""
+    return W.collocations(_tabbed_lines(spark, tables_dir), W.TAB)
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent tab-separated tokens with their counts."""
     return W.top_words(word_count_tab(spark, tables_dir), 100)
@@ -199,3 +204,15 @@ APPROX_TOP_WORDS_SQL = (
 )
 
 WORD_WEIGHTS_BY_FILE_SQL = WORD_WEIGHTS_BY_FILE_SQL.format(counts=WORD_COUNT_BY_FILE_SQL)
+
+WORD_COLLOCATIONS_SQL = """
+with lines as (select distinct file_path, line_no, line from text_lines where contains(file_path, '/tabbed/')),
+t as (select case when line = '' then [''] when rtrim(line, chr(9)) = '' then []::varchar[]
+                  else string_split(rtrim(line, chr(9)), chr(9)) end as w from lines),
+p as (select unnest(list_zip(w[:-2], w[2:])) as p from t where len(w) > 1),
+c as (select p[1] as first_word, p[2] as second_word, count(*)::bigint as cnt from p group by all)
+select first_word, second_word, cnt, (sum(cnt) over (partition by first_word))::bigint as first_cnt,
+       (sum(cnt) over (partition by second_word))::bigint as second_cnt,
+       cnt * (sum(cnt) over ())::double / ((sum(cnt) over (partition by first_word))::double * sum(cnt) over (partition by second_word)) as lift
+from c
+"""
