@@ -8,28 +8,52 @@ under.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.paths import ancestor_dirs, is_under
+from lodestone.session import scratch_path
 
 
 def _root(root: str) -> str:
     return root.rstrip("/") or "/"
 
 
-def read_storage_listing(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, is_dir, length)`` of the files beneath ``path``, read from storage metadata only.
+LISTING = "path string, is_dir boolean, length long"
+
+
+def read_storage_listing(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, is_dir, length)`` of every file and folder beneath the folder ``root``, a full path or URI.
 
-    The file contents are never read. Spark's file listing skips names starting with '_' or '.' and
-    does not list directories, so complete inventories come from a storage inventory table instead.
+    The tree is walked level by level: the folders of a level are listed by many tasks at once, and their entries
+    are written to the shared folder, where the next level starts. Names that begin with '_' or '.' are listed too;
+    the files themselves are never read. ``root`` is not listed; a missing one fails.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", F.lit(False).alias("is_dir"), "length")
-    )
+    start = fs.FileSystem.from_uri(root)[1]
+    work, depth = scratch_path(spark, "listing"), 0
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders = spark.createDataFrame([(start,)], "path string")
+    while True:
+        listed = folders.mapInPandas(lambda batches: _entries_of(root, batches), LISTING)
+        listed.write.parquet(f"{work}/level={depth}")
+        level = spark.read.schema(LISTING).parquet(f"{work}/level={depth}").where("is_dir").select("path")
+        if level.isEmpty():
+            return spark.read.schema(LISTING).parquet(*(f"{work}/level={i}" for i in range(depth + 1)))
+        folders, depth = level.repartition(tasks, "path"), depth + 1
+
+
+def _entries_of(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The immediate entries of each folder, one table per folder."""
+    storage = fs.FileSystem.from_uri(root)[0]
+    for batch in folders:
+        for path in batch["path"]:
+            found = storage.get_file_info(fs.FileSelector(path))
+            rows = [(f.path, f.type == fs.FileType.Directory, f.size or 0) for f in found]
+            yield pd.DataFrame(rows, columns=["path", "is_dir", "length"])
 
 
 def files_under(entries: DataFrame, root: str) -> DataFrame:
