@@ -6,6 +6,9 @@ self-join is split into blocks: the users of a hot friend are hashed into S buck
 on ``(friend, bucket_a, bucket_b)``, one task per block. Every block holds at most about ``block``
 users per side, whatever the degree and the size of the graph. The table of hot friends is broadcast only
 while it is measured small.
+
+Jobs that shuffle pairs number all ids once, in byte order. Pairs then carry short numbers that compare like the
+ids, and only the rows of the result get their ids back.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestone.operators.joins import broadcast_if_small
+from lodestone.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small, measured_bytes
 from lodestone.operators.positions import with_position
 from lodestone.session import work_dir
 
@@ -46,6 +49,31 @@ def edges_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with numbers for ids, and the table ``(number, id)``; numbers follow the byte order of ids.
+
+    The table is broadcast to joins only while it is measured small.
+    """
+    work_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    ids = edges.select(F.explode(F.array("user_id", "friend_id")).alias("id")).distinct()
+    names = with_position(ids, [F.col("id").asc()], name="number").select("number", "id")
+    names = broadcast_if_small(names)
+    users = names.select(F.col("id").alias("user_id"), F.col("number").alias("user"))
+    friends = names.select(F.col("id").alias("friend_id"), F.col("number").alias("friend"))
+    numbered = edges.join(users, "user_id").join(friends, "friend_id")
+    return numbered.select(F.col("user").alias("user_id"), F.col("friend").alias("friend_id")), names
+
+
+def restore_ids(numbered: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """``numbered`` with the ids that the numbers in ``columns`` stand for."""
+    restored = numbered
+    for column in columns:
+        ids = names.select(F.col("number").alias(column), F.col("id").alias(f"_{column}"))
+        restored = restored.join(ids, column).drop(column).withColumnRenamed(f"_{column}", column)
+    return restored.select(*numbered.columns)
+
+
 def inverted_index(edges: DataFrame) -> DataFrame:
     """``(friend_id, users, n_users)``: who lists each friend, sorted by bytes.
 
@@ -99,6 +127,20 @@ def common_friends(pairs: DataFrame) -> DataFrame:
     )
 
 
+def common_friends_of(edges: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """The result of ``common_friends`` from edges, with pairs that shuffle as three numbers.
+
+    Ids come back after the shuffle, from a table held on every worker. If that table exceeds ``limit_bytes``,
+    pairs carry the ids themselves.
+    """
+    numbered, names = number_ids(edges)
+    if measured_bytes(names) > limit_bytes:
+        return common_friends(co_occurrence_pairs(edges))
+    names = F.broadcast(names)
+    pairs = co_occurrence_pairs(numbered).repartition("user_a", "user_b")
+    return restore_ids(common_friends(restore_ids(pairs, names, "friend_id")), names, "user_a", "user_b")
+
+
 def _pair_counts(pairs: DataFrame) -> DataFrame:
     """``(user_id, candidate_id, common_count)`` from co-occurrence pairs, one row in each direction."""
     both_ways = F.array(

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.paths import ancestor_dirs, is_under
+from lodestone.operators.joins import broadcast_if_small
+from lodestone.operators.positions import with_position, with_total_before
 from lodestone.session import scratch_path
 
 
@@ -25,6 +27,9 @@ def _root(root: str) -> str:
 
 LISTING = "path string, is_dir boolean, length long"
 
+#: Bytes of one storage block.
+BLOCK_BYTES = 128 * 1024 * 1024
+
 
 def read_storage_listing(spark: SparkSession, root: str) -> DataFrame:
     """``(path, is_dir, length)`` of every file and folder beneath the folder ``root``, a full path or URI.
@@ -118,3 +123,30 @@ def directory_sizes(entries: DataFrame, root: str) -> DataFrame:
             F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
         )
     )
+
+
+def pack_small_files(entries: DataFrame, block: int = BLOCK_BYTES) -> DataFrame:
+    """``(path, archive_no, start, length)``: which archive takes each file shorter than ``block``, and where.
+
+    Archives follow the byte order of paths and hold ``block`` bytes at most. The files, laid end to end, are cut
+    at every multiple of ``block``. Files within one stretch share an archive; a file that lies across a cut joins
+    the stretch after it if both fit, else it stands alone. No cut depends on an earlier one, so all archives are
+    planned at once, and there are at most twice as many as the bytes would fill.
+    """
+    files = entries.where(~F.col("is_dir") & (F.col("length") < block)).select("path", "length")
+    placed = with_total_before(with_position(files, [F.col("path").asc()]), "length")
+    stretch = F.floor(F.col("before") / block)
+    across = F.col("before") + F.col("length") > (stretch + 1) * block
+    pieces = placed.withColumn("piece", 2 * stretch + across.cast("int")).checkpoint()
+    sizes = pieces.groupBy("piece").agg(F.sum("length").alias("size"), F.min("before").alias("begin"))
+    after = sizes.select((F.col("piece") - 1).alias("piece"), F.col("size").alias("next_size"))
+    joins_next = (F.col("piece") % 2 == 1) & (F.col("size") + F.col("next_size") <= block)
+    joined = sizes.join(after, "piece", "left").withColumn(
+        "archive", F.col("piece") + F.coalesce(joins_next, F.lit(False)).cast("int")
+    )
+    begins = joined.groupBy("archive").agg(F.min("begin").alias("begin"))
+    archives = with_position(begins, [F.col("archive").asc()], name="archive_no")
+    index = joined.select("piece", "archive").join(archives, "archive").select("piece", "archive_no", "begin")
+    return pieces.join(broadcast_if_small(index), "piece").select(
+        "path", F.col("archive_no").cast("long").alias("archive_no"), (F.col("before") - F.col("begin")).alias("start"), "length"
+    )

@@ -75,6 +75,11 @@ def directory_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INV.directory_sizes(_entries(spark, tables_dir), DATA_ROOT)
 
 
+def small_file_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How all files below one storage block are packed into few archives, with each file's place."""
+    return INV.pack_small_files(_entries(spark, tables_dir))
+
+
 MERGE_SMALL_FILES_SQL = "select content, row_number() over (order by content) as pos from (select distinct content from small_files)"
 
 DISTINCT_FILE_CONTENTS_SQL = (

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.operators import communities as C
 from lodestone.operators import friends as FR
 from lodestone.operators import graph as G
-from lodestone.session import work_dir
 from lodestone.sources.sinks import write_delimited
 from lodestone.sources.tables import read_table
 
@@ -23,12 +23,6 @@ def parse_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.edges_from_lines(_lines(spark, tables_dir))
 
 
-def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The edge table, written once to the shared checkpoint folder for jobs that read it repeatedly."""
-    work_dir(spark)
-    return parse_friend_lists(spark, tables_dir).checkpoint()
-
-
 def friend_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each listed friend, the sorted users who list them."""
     return FR.inverted_index(parse_friend_lists(spark, tables_dir))
@@ -41,12 +35,13 @@ def friend_co_occurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFram
 
 def common_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every pair with a friend in common, the sorted shared friends."""
-    return FR.common_friends(friend_co_occurrence_pairs(spark, tables_dir))
+    return FR.common_friends_of(parse_friend_lists(spark, tables_dir))
 
 
 def friend_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten suggestions per user, by number of shared friends."""
-    return FR.recommendations(_edges(spark, tables_dir), 10)
+    numbered, names = FR.number_ids(parse_friend_lists(spark, tables_dir))
+    return FR.restore_ids(FR.recommendations(numbered.checkpoint(), 10), names, "user_id", "candidate_id")
 
 
 def mutual_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +64,12 @@ def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.page_rank(parse_friend_lists(spark, tables_dir))
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user with the community it is closely linked in, named by the community's smallest id."""
+    numbered, names = FR.number_ids(parse_friend_lists(spark, tables_dir))
+    return FR.restore_ids(C.communities(numbered), names, "user_id", "community_id")
+
+
 def write_friend_edges(spark: SparkSession, tables_dir: str, edges_dir: str, quarantine_dir: str) -> None:
     """Edges as a Parquet table; lines without ':' to a quarantine table."""
     lines = _lines(spark, tables_dir)
