@@ -2,7 +2,7 @@
 
 A rule is a regular expression for one way of naming one license, such as ``released under the terms of the
 MIT license``. Rules are built from the license names below and the phrasings licenses are announced with,
-which gives some hundreds. A text meets only the rules whose keyword it holds, along with the word that every
+which gives some hundreds; others find short names such as ``GPLv3`` and the sentences of the licenses themselves. A text meets only the rules whose keyword it holds, along with the word that every
 match of the phrasing has, and each rule reports all its matches. Where detections overlap, one that lies inside another of the
 same or a higher priority is dropped, so ``BSD 3-clause license`` is not reported as plain ``BSD`` too.
 
@@ -133,6 +133,29 @@ IDENTIFIERS = (
     *((f"cc-{k}", "cc", rf"cc-{k}-[1-4]\.[05](-[a-z]{{2,3}})?") for k in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
 )
 
+#: Label, keyword, a further word that every match holds, and expression of short names and of sentences that only
+#: the text of one license has. A space stands for any gap between words, such as a line break in a comment.
+SENTENCES = (
+    ("gpl-2", "gpl", "2", r"(gnu )?gpl[-\s]?(v\.?\s?|version\s)?2(\.0)?"),
+    ("gpl-3", "gpl", "3", r"(gnu )?gpl[-\s]?(v\.?\s?|version\s)?3(\.0)?"),
+    ("lgpl-2.1", "lgpl", "2.1", r"(gnu )?lgpl[-\s]?(v\.?\s?|version\s)?2\.1"),
+    ("lgpl-3", "lgpl", "3", r"(gnu )?lgpl[-\s]?(v\.?\s?|version\s)?3(\.0)?"),
+    ("agpl-3", "agpl", "3", r"(gnu )?agpl[-\s]?(v\.?\s?|version\s)?3(\.0)?"),
+    ("gpl-2", "gnu", "1991", r"gnu general public license version 2 june 1991"),
+    ("gpl-3", "gnu", "2007", r"gnu general public license version 3 29 june 2007"),
+    ("mit", "permission", "granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost-1", "permission", "granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission", "granted", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "binary", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse", "neither", r"neither the name of [^.;]{1,200} may be used to endorse or promote products"),
+    ("zlib", "misrepresented", "software", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "software", r"this is free and unencumbered software released into the public domain"),
+    ("mpl-2", "mozilla", "source", r"this source code form is subject to the terms of the mozilla public license v 2\.0"),
+)
+
+#: Priority and confidence of short names and sentences.
+SENTENCE_RANK = (4, 0.95)
+
 #: What stands before a license in an SPDX line, which may join up to ten. Java's look-behind takes no repeated
 #: group that holds alternatives, so the group is written out.
 SPDX_BEFORE = (
@@ -154,13 +177,17 @@ FORMS = (
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """``(keyword, word, label, priority, confidence, pattern)``: every license name in every phrasing, and every SPDX identifier."""
+    """``(keyword, word, label, priority, confidence, pattern)``: names in every phrasing, SPDX identifiers, sentences."""
     rows = [
         (keyword, word, label, priority, confidence, rf"(?i)(?<!{WORD})" + form.replace("{}", f"(?:{name})") + rf"(?!{WORD})")
         for names, forms in ((LICENSES, FORMS), (IDENTIFIERS, FORMS[:1]))
         for label, keyword, name in names
         for priority, confidence, word, form in forms
     ]
+    rows += [
+        (keyword, word, label, *SENTENCE_RANK, rf"(?i)(?<!{WORD})" + sentence.replace(" ", GAP) + rf"(?!{WORD})")
+        for label, keyword, word, sentence in SENTENCES
+    ]
     return spark.createDataFrame(
         rows, "keyword string, word string, label string, priority int, confidence double, pattern string"
     )
@@ -193,9 +220,9 @@ def detections(documents: DataFrame) -> DataFrame:
     named = (
         documents.select("doc_id", "text", F.lower("text").alias("low"))
         .where("doc_id IS NOT NULL")
-        .withColumn("words", held({word for _, _, word, _ in FORMS}))
+        .withColumn("words", held({word for _, _, word, _ in FORMS} | {word for _, _, word, _ in SENTENCES}))
         .where(F.size("words") > 0)
-        .select("doc_id", "text", "words", F.explode(held({k for _, k, _ in LICENSES + IDENTIFIERS})).alias("keyword"))
+        .select("doc_id", "text", "words", F.explode(held({k for _, k, _ in LICENSES + IDENTIFIERS} | {k for _, k, _, _ in SENTENCES})).alias("keyword"))
     )
     rules = F.broadcast(signature_rules(documents.sparkSession))
     raw = (
