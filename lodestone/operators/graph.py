@@ -110,6 +110,9 @@ def page_rank(edges: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     At every step the walk follows a link with probability ``DAMPING``, else it starts again anywhere; from a
     node without links it always does. Rounds go on until no score changes by more than the share
     ``tolerance``. Scores that flow to one popular node are summed inside each task first.
+
+    Both joins of a round go by shuffle. The size estimate of links that come from lists is that of the lists, many
+    times too small; trusting it, Spark may gather all links in the driver's memory to broadcast them.
     """
     work_dir(edges.sparkSession)
     edges = edges.select("user_id", "friend_id").checkpoint()
@@ -123,10 +126,11 @@ def page_rank(edges: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     idle, change = scores.agg(stuck).first()[0], 1.0 if n else 0.0
     while change > tolerance:
         given = scores.where("links > 0").select(F.col("node").alias("user_id"), (F.col("score") / F.col("links")).alias("part"))
-        taken = edges.join(given, "user_id").groupBy(F.col("friend_id").alias("node")).agg(F.sum("part").alias("taken"))
+        passed = edges.join(given.hint("merge"), "user_id")
+        taken = passed.groupBy(F.col("friend_id").alias("node")).agg(F.sum("part").alias("taken"))
         score = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.coalesce("taken", F.lit(0.0))
         scores = (
-            scores.withColumnRenamed("score", "old").join(taken, "node", "left")
+            scores.withColumnRenamed("score", "old").join(taken.hint("merge"), "node", "left")
             .select("node", "links", "old", score.alias("score"))
             .checkpoint()
         )

@@ -162,3 +162,19 @@ def test_page_rank_equals_the_linear_solution(spark):
     frame = spark.createDataFrame(edges, "user_id string, friend_id string")
     got = {r.user_id: r.score for r in G.page_rank(frame).collect()}
     assert sorted(got) == names and np.allclose([got[n] for n in names], want, rtol=1e-3)
+
+
+def test_page_rank_never_gathers_links_in_the_driver(spark, monkeypatch):
+    """Links from lists look small to Spark, which would broadcast them in every round."""
+    frame_type, plans = type(spark.range(1)), []
+    checkpoint = frame_type.checkpoint
+
+    def planned(df):
+        stored = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", planned)
+    scores = G.page_rank(edges_of(spark, FRIENDS))
+    assert scores.count() == 5 and any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
